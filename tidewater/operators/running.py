@@ -335,40 +335,6 @@ def running_top_k(df, key="sensor_id", order="seq", value="vc", k=3, rows_per_bl
 # ---------------------------------------------------------------------------
 # Running histogram
 
-def _histogram_fold(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Fold one ``(key, block)``: start from the carried counts, then after each
-    row emit the whole value-to-count map."""
-    carried = pdf[pdf["_kind"] == 0]
-    counts = {int(v): int(n) for v, n in zip(carried["_v"], carried["_n"])}
-    rows = pdf[pdf["_kind"] == 1].sort_values("_o")
-    maps = []
-    for v in rows["_v"].to_numpy():
-        if not pd.isna(v):
-            iv = int(v)
-            counts[iv] = counts.get(iv, 0) + 1
-        maps.append(dict(counts))
-    return pd.DataFrame({"_o": rows["_o"].to_numpy(), "_k": rows["_k"].to_numpy(), "counts": maps})
-
-
-def _carry_fold(pdf: pd.DataFrame) -> pd.DataFrame:
-    """For one key: for each of its blocks, the counts of all strictly earlier blocks."""
-    pdf = pdf.sort_values(BLOCK)
-    counts: dict[int, int] = {}
-    out_block, out_v, out_n = [], [], []
-    for block, grp in pdf.groupby(BLOCK, sort=True):
-        for v, n in counts.items():
-            out_block.append(block)
-            out_v.append(v)
-            out_n.append(n)
-        for v, n in zip(grp["_v"], grp["_n"]):
-            if not pd.isna(v):
-                counts[int(v)] = counts.get(int(v), 0) + int(n)
-    if not out_block:
-        # Arrow rejects an empty all-numeric result, so emit a sentinel (block -1) instead.
-        out_block, out_v, out_n = [-1], [None], [None]
-    return pd.DataFrame({BLOCK: out_block, "_v": out_v, "_n": out_n})
-
-
 def running_histogram(df, key="sensor_id", order="seq", value="vc", rows_per_block=DEFAULT_ROWS_PER_BLOCK):
     """Per key, after each row: the whole map from each non-null ``value`` so far
     to its count.  A row with a null value repeats the previous map.
@@ -378,6 +344,40 @@ def running_histogram(df, key="sensor_id", order="seq", value="vc", rows_per_blo
     key's earlier blocks; those carried counts come from a fold over per-block
     value counts, one group per key holding at most blocks times distinct values.
     """
+    # The folds are nested so that Spark ships them with the job rather than
+    # importing this module on the workers.
+    def _histogram_fold(pdf: pd.DataFrame) -> pd.DataFrame:
+        """Fold one ``(key, block)``: start from the carried counts, then after each
+        row emit the whole value-to-count map."""
+        carried = pdf[pdf["_kind"] == 0]
+        counts = {int(v): int(n) for v, n in zip(carried["_v"], carried["_n"])}
+        rows = pdf[pdf["_kind"] == 1].sort_values("_o")
+        maps = []
+        for v in rows["_v"].to_numpy():
+            if not pd.isna(v):
+                iv = int(v)
+                counts[iv] = counts.get(iv, 0) + 1
+            maps.append(dict(counts))
+        return pd.DataFrame({"_o": rows["_o"].to_numpy(), "_k": rows["_k"].to_numpy(), "counts": maps})
+
+    def _carry_fold(pdf: pd.DataFrame) -> pd.DataFrame:
+        """For one key: for each of its blocks, the counts of all strictly earlier blocks."""
+        pdf = pdf.sort_values(BLOCK)
+        counts: dict[int, int] = {}
+        out_block, out_v, out_n = [], [], []
+        for block, grp in pdf.groupby(BLOCK, sort=True):
+            for v, n in counts.items():
+                out_block.append(block)
+                out_v.append(v)
+                out_n.append(n)
+            for v, n in zip(grp["_v"], grp["_n"]):
+                if not pd.isna(v):
+                    counts[int(v)] = counts.get(int(v), 0) + int(n)
+        if not out_block:
+            # Arrow rejects an empty all-numeric result, so emit a sentinel (block -1) instead.
+            out_block, out_v, out_n = [-1], [None], [None]
+        return pd.DataFrame({BLOCK: out_block, "_v": out_v, "_n": out_n})
+
     scan = BlockedScan(df, [key], [order], rows_per_block)
     base = scan.df.select(KEY, BLOCK, F.col(order).alias("_o"), F.col(key).alias("_k"), F.col(value).cast("int").alias("_v"))
     # Value counts per block; null values stay as one entry per block so that
