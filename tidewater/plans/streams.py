@@ -192,3 +192,13 @@ def lines_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _folders(spark, "lines_to_topic")
     run_to_files(topics.lines_as_records(load_stream(spark, data_dir, "sensor_lines")), out, ckpt)
     return spark.read.parquet(out).select(topics.decode_utf8(F.col("value")).alias("value"))
+
+
+def keyed_process(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-sensor user logic with keyed state and an event-time timer: counts,
+    last level, and an alert once a sensor has been silent for 5 s of event time."""
+    from tidewater.streaming.process import sensor_activity
+
+    out, ckpt = _folders(spark, "keyed_process")
+    run_to_files(sensor_activity(load_stream(spark, data_dir, "readings")), out, ckpt)
+    return spark.read.parquet(out)
