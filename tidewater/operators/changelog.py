@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.running import Fold, fold_count, fold_sum, run_folds
-from tidewater.operators.scan import DEFAULT_ROWS_PER_BLOCK, add_nullable
+from tidewater.operators.scan import GLOBAL_ROWS_PER_BLOCK, add_nullable
 
 # Exact decimal sums: the result does not depend on the order in which partial
 # sums are merged, so every rerun and every split gives the same bits.
@@ -61,7 +61,7 @@ def weighted_average_changelog(
     score: str = "score",
     weight: str = "weight",
     order: str = "seq",
-    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+    rows_per_block: int = GLOBAL_ROWS_PER_BLOCK,
 ) -> DataFrame:
     """The running weighted average as a change feed, one row per change.
 

@@ -12,12 +12,13 @@ def keep_first_arrival(df: DataFrame, identity: Sequence[str] = ("sensor_id", "t
     """One row per distinct ``identity`` (nulls equal to nulls): the copy with
     the smallest ``order``, all columns unchanged.
 
-    The choice is a ``min`` over a struct led by ``order``, a mergeable
-    aggregate, so each task keeps one row per identity before the shuffle and a
-    heavily repeated reading never piles up in one task.
+    ``min(order)`` and ``min_by(column, order)`` are mergeable aggregates
+    with fixed-width buffers, so Spark hash-aggregates each task's rows down to
+    one per identity before the shuffle and a heavily repeated reading never
+    piles up in one task.  ``order`` must be unique, so the picked copy is exact.
     """
     rest = [c for c in df.columns if c not in identity and c != order]
-    picked = df.groupBy(*identity).agg(F.min(F.struct(F.col(order).alias(order), *[F.col(c) for c in rest])).alias("_first"))
-    return picked.select(*[F.col(f"_first.{order}").alias(order)], *identity, *[F.col(f"_first.{c}").alias(c) for c in rest]).select(
-        *df.columns
+    picked = df.groupBy(*identity).agg(
+        F.min(order).alias(order), *[F.min_by(F.col(c), F.col(order)).alias(c) for c in rest]
     )
+    return picked.select(*df.columns)

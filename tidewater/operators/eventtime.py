@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.operators.scan import DEFAULT_ROWS_PER_BLOCK, global_max_before
+from tidewater.operators.scan import GLOBAL_ROWS_PER_BLOCK, global_max_before
 
 
 def assign_event_time(df: DataFrame, field: str = "ts", unit: str = "ms", out: str = "et") -> DataFrame:
@@ -31,7 +31,7 @@ def with_watermark_before(
     order: str = "seq",
     delay_ms: int = 0,
     out: str = "watermark",
-    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+    rows_per_block: int = GLOBAL_ROWS_PER_BLOCK,
 ) -> DataFrame:
     """Add the watermark in force when each row arrives: the largest ``time``
     among rows earlier in ``order``, minus ``delay_ms``, minus 1 ms; null before
@@ -41,7 +41,7 @@ def with_watermark_before(
 
 
 def watermark_trace_per_event(
-    df: DataFrame, time: str = "ts", order: str = "seq", delay_ms: int = 3000, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK
+    df: DataFrame, time: str = "ts", order: str = "seq", delay_ms: int = 3000, rows_per_block: int = GLOBAL_ROWS_PER_BLOCK
 ) -> DataFrame:
     """The watermark emitted after each row when it advances on every event:
     largest ``time`` up to and including the row, minus ``delay_ms`` and 1 ms."""
@@ -50,7 +50,7 @@ def watermark_trace_per_event(
 
 
 def behind_watermark(
-    df: DataFrame, time: str = "ts", order: str = "seq", delay_ms: int = 0, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK
+    df: DataFrame, time: str = "ts", order: str = "seq", delay_ms: int = 0, rows_per_block: int = GLOBAL_ROWS_PER_BLOCK
 ) -> DataFrame:
     """Each row with the watermark before it and ``behind``: true when
     ``time <= watermark``, false when there is no watermark yet."""
@@ -96,7 +96,7 @@ def late_rows(
     order: str = "seq",
     window_ms: int = 10_000,
     delay_ms: int = 3000,
-    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+    rows_per_block: int = GLOBAL_ROWS_PER_BLOCK,
 ) -> DataFrame:
     """Rows that arrive after their tumbling window has closed.
 
@@ -122,7 +122,7 @@ def flag_late(
     order: str = "seq",
     window_ms: int = 10_000,
     delay_ms: int = 3000,
-    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+    rows_per_block: int = GLOBAL_ROWS_PER_BLOCK,
 ) -> DataFrame:
     """Add ``_wstart`` (ms), ``_high`` (largest earlier time) and ``_late`` for
     one tumbling window per row."""
@@ -139,7 +139,7 @@ def sliding_windows_not_late(
     size_ms: int = 10_000,
     slide_ms: int = 5_000,
     delay_ms: int | None = 3000,
-    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+    rows_per_block: int = GLOBAL_ROWS_PER_BLOCK,
 ) -> DataFrame:
     """One row per (row, sliding window it belongs to and is not late for).
 

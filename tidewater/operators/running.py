@@ -53,6 +53,16 @@ def run_folds(
     """Add one column per fold, named ``fold.name``, holding the running value."""
     scan = BlockedScan(df, keys, order, rows_per_block)
     local = scan.df.select("*", *[f.local(scan).alias(f"_l_{f.name}") for f in folds])
+    if scan.single:
+        # One block: the local values are final; combine each with an empty carry.
+        out = local.select(
+            "*",
+            *[
+                f.combine(F.lit(None).cast(local.schema[f"_l_{f.name}"].dataType), F.col(f"_l_{f.name}")).alias(f.name)
+                for f in folds
+            ],
+        )
+        return scan.finish(out.drop(*[f"_l_{f.name}" for f in folds]))
     summary = scan.summary(*[f.block(scan).alias(f"_b_{f.name}") for f in folds])
     prefix = {}
     for f in folds:
@@ -304,6 +314,8 @@ def running_top_k(df, key="sensor_id", order="seq", value="vc", k=3, rows_per_bl
     descending, equal values kept separately; shorter while fewer exist."""
     scan = BlockedScan(df, [key], [order], rows_per_block)
     local = _chained_top_k(scan.df, value, scan.before, scan.upto, k, "_local_top")
+    if scan.single:
+        return scan.finish(local.select(order, key, F.col("_local_top").alias("top"), KEY, BLOCK))
     # A block's own top k is the running top k at its last row.
     block_top = local.groupBy(KEY, BLOCK).agg(F.max_by("_local_top", F.col(order)).alias("_bt"))
     # Top k of all blocks up to each block: the chained maxima again, over the
@@ -399,6 +411,8 @@ def running_histogram(df, key="sensor_id", order="seq", value="vc", rows_per_blo
         return res
 
     carried = block_counts.groupBy("_k").applyInPandas(carry_fn, carry_schema).where(F.col(BLOCK) >= 0)
+    if scan.single:
+        carried = carried.limit(0)
     order_type = df.schema[order].dataType
     feed = base.select(BLOCK, "_o", "_k", "_v", F.lit(None).cast("long").alias("_n"), F.lit(1).alias("_kind")).unionByName(
         carried.select(

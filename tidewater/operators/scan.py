@@ -38,6 +38,14 @@ BLOCK = "_scan_block"
 # small enough that a hot key's block fits comfortably in one task.
 DEFAULT_ROWS_PER_BLOCK = 1 << 20
 
+# A scan without keys has one carry row per block, broadcast to every task, so
+# it can afford small blocks: more parallel tasks for the same rows.
+GLOBAL_ROWS_PER_BLOCK = 1 << 16
+
+# At most this many blocks; beyond it blocks grow instead, which keeps the carry
+# of a scan without keys small enough to broadcast.
+MAX_BLOCKS = 100_000
+
 # A carry table of at most this many rows is broadcast; beyond it, a shuffle join.
 BROADCAST_CARRY_ROWS = 200_000
 
@@ -53,7 +61,7 @@ def block_width(df: DataFrame, order_col: str, rows_per_block: int) -> tuple[int
     low, high, count = row[0], row[1], row[2]
     if not count or low is None:
         return 0, 1, 1
-    n_blocks = max(1, -(-count // rows_per_block))
+    n_blocks = min(MAX_BLOCKS, max(1, -(-count // rows_per_block)))
     width = max(1, -(-(high - low + 1) // n_blocks))
     n_blocks = (high - low) // width + 1
     return low, width, n_blocks
@@ -116,6 +124,12 @@ class BlockedScan:
             carry = F.broadcast(carry)
         return local.join(carry, [KEY, BLOCK], "left")
 
+    @property
+    def single(self) -> bool:
+        """True when every row falls in one block: the within-block values are
+        already final and no carry is needed."""
+        return self.n_blocks == 1
+
     def finish(self, df: DataFrame) -> DataFrame:
         return df.drop(KEY, BLOCK)
 
@@ -137,7 +151,7 @@ def global_max_before(
     order: str,
     out: str,
     inclusive: bool = False,
-    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+    rows_per_block: int = GLOBAL_ROWS_PER_BLOCK,
 ) -> DataFrame:
     """Add ``out``: the largest ``value`` among rows earlier in ``order`` (all rows, no key).
 
@@ -147,6 +161,8 @@ def global_max_before(
     scan = BlockedScan(df, [], [order], rows_per_block)
     frame = scan.upto if inclusive else scan.before
     local = scan.df.withColumn("_local_max", F.max(value).over(frame))
+    if scan.single:
+        return scan.finish(local.withColumnRenamed("_local_max", out))
     summary = scan.summary(F.max(value).alias("_block_max"))
     carry = scan.carry(summary, {"_carry_max": lambda w: F.max("_block_max").over(w)})
     joined = scan.attach(local, carry)
@@ -156,7 +172,7 @@ def global_max_before(
 
 
 def global_position(
-    df: DataFrame, order: str, out: str, rows_per_block: int = DEFAULT_ROWS_PER_BLOCK
+    df: DataFrame, order: str, out: str, rows_per_block: int = GLOBAL_ROWS_PER_BLOCK
 ) -> DataFrame:
     """Add ``out``: the 1-based position of each row in ``order`` over the whole table.
 
@@ -165,6 +181,8 @@ def global_position(
     """
     scan = BlockedScan(df, [], [order], rows_per_block)
     local = scan.df.withColumn("_local_pos", F.row_number().over(scan.ordered))
+    if scan.single:
+        return scan.finish(local.withColumn(out, F.col("_local_pos").cast("long")).drop("_local_pos"))
     summary = scan.summary(F.count(F.lit(1)).alias("_block_rows"))
     carry = scan.carry(summary, {"_carry_rows": lambda w: F.sum("_block_rows").over(w)})
     joined = scan.attach(local, carry)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.operators.eventtime import flag_late, sliding_windows_not_late, tumbling_start_ms
-from tidewater.operators.scan import DEFAULT_ROWS_PER_BLOCK
+from tidewater.operators.scan import GLOBAL_ROWS_PER_BLOCK
 
 
 def _bounds(start_ms: Column, size_ms: int) -> list[Column]:
@@ -34,7 +34,7 @@ def window_contents_event(
     value: str = "vc",
     size_ms: int = 10_000,
     delay_ms: int = 0,
-    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+    rows_per_block: int = GLOBAL_ROWS_PER_BLOCK,
 ) -> DataFrame:
     """Per key and tumbling event-time window: the count and all kept rows as
     ``(order, time, value)`` structs sorted by ``order``.  Rows late under one
@@ -54,7 +54,7 @@ def window_counts_event(
     order: str = "seq",
     size_ms: int = 10_000,
     delay_ms: int = 3000,
-    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+    rows_per_block: int = GLOBAL_ROWS_PER_BLOCK,
 ) -> DataFrame:
     """Per key, row counts in tumbling event-time windows, leaving out rows that
     are late under one global watermark ``delay_ms`` behind."""
@@ -124,7 +124,7 @@ def window_top_n(
     slide_ms: int = 5_000,
     delay_ms: int = 3000,
     n: int = 2,
-    rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+    rows_per_block: int = GLOBAL_ROWS_PER_BLOCK,
 ) -> DataFrame:
     """The ``n`` most frequent values in each sliding event-time window, ties to
     the smaller value, with rank and count.  Rows late for a window under one
