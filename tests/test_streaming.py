@@ -147,3 +147,26 @@ def test_decode_utf8_replaces_invalid_bytes(spark):
     got = [r[0] for r in df.select(topics.decode_utf8(F.col("value"))).collect()]
     assert got[0] == "abc" and got[3] == "oké" and got[4] is None
     assert got[1] == "a�b" and "�" in got[2]
+
+
+def test_read_topic_matches_python_decoding(spark, data_root):
+    import pyarrow.parquet as pq
+
+    from tidewater.plans import streams
+
+    data_dir = os.path.join(data_root, "odd")
+    table = pq.read_table(os.path.join(data_dir, "topic_records.parquet")).to_pylist()
+    want = {}
+    want_committed = {}
+    for r in table:
+        if r["topic"] != "water-levels":
+            continue
+        value = None if r["value"] is None else r["value"].decode("utf-8", errors="replace")
+        want[(r["partition"], r["offset"])] = want.get((r["partition"], r["offset"]), []) + [value]
+        if r["txn_state"] in (None, "committed"):
+            want_committed[(r["partition"], r["offset"])] = want_committed.get((r["partition"], r["offset"]), []) + [value]
+    for job, expected in ((streams.read_topic, want), (streams.read_topic_committed, want_committed)):
+        got = {}
+        for r in job(spark, data_dir).collect():
+            got[(r.partition, r.offset)] = got.get((r.partition, r.offset), []) + [r.value]
+        assert {k: sorted(v, key=str) for k, v in got.items()} == {k: sorted(v, key=str) for k, v in expected.items()}
