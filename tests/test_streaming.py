@@ -170,3 +170,32 @@ def test_read_topic_matches_python_decoding(spark, data_root):
         for r in job(spark, data_dir).collect():
             got[(r.partition, r.offset)] = got.get((r.partition, r.offset), []) + [r.value]
         assert {k: sorted(v, key=str) for k, v in got.items()} == {k: sorted(v, key=str) for k, v in expected.items()}
+
+
+def test_running_stream_equals_batch_operators(spark):
+    from tidewater.streaming.running import project_running, running_readings_query
+
+    rows = _random_readings(260, seed=5)
+    root = tempfile.mkdtemp(prefix="running-")
+    src, out, ckpt = f"{root}/in", f"{root}/out", f"{root}/ckpt"
+    _deliver(spark, rows[:100], src, 2)
+    run_to_files(running_readings_query(_stream(spark, src)), out, ckpt)
+    _deliver(spark, rows[100:], src, 3)
+    run_to_files(running_readings_query(_stream(spark, src)), out, ckpt)
+    values = spark.read.parquet(out)
+    batch = readings_df(spark, rows)
+    pairs = {
+        "sum": running.running_sum(batch),
+        "min": running.running_min(batch),
+        "max": running.running_max(batch),
+        "min_by": running.running_min_by(batch),
+        "max_by": running.running_max_by(batch),
+        "reduce": running.running_reduce(batch),
+        "total": running.running_total(batch),
+        "top_k": running.running_top_k(batch),
+    }
+    for kind, want in pairs.items():
+        assert as_multiset(project_running(values, kind).collect()) == as_multiset(want.collect()), kind
+    got_avg = {r.seq: r.avg for r in project_running(values, "average").collect()}
+    for r in running.running_average(batch).collect():
+        assert (got_avg[r.seq] is None and r.avg is None) or abs(got_avg[r.seq] - r.avg) < 1e-9
