@@ -15,7 +15,7 @@ from tidewater.sources.lines import parse_readings
 
 
 def java_hash(s: str) -> int:
-    """Reference computation of the 32-bit string hash in plain Python."""
+    """The 32-bit string hash computed in plain Python, to check the Spark forms."""
     h = 0
     data = s.encode("utf-16-be")
     for i in range(0, len(data), 2):
@@ -137,13 +137,13 @@ def test_interval_join_brute_force(spark):
 
 
 def test_word_count_and_lateral(spark):
-    lines = spark.createDataFrame([(1, "hello world"), (2, "hello java"), (3, "hello flink"), (4, "  "), (5, "")], "line_id long, value string")
+    lines = spark.createDataFrame([(1, "hello world"), (2, "hello java"), (3, "hello sensor"), (4, "  "), (5, "")], "line_id long, value string")
     counts = {r.word: r["count"] for r in words.word_count(lines).collect()}
-    assert counts == {"hello": 3, "world": 1, "java": 1, "flink": 1, "": 1}
+    assert counts == {"hello": 3, "world": 1, "java": 1, "sensor": 1, "": 1}
     running = sorted((r.line_id, r["count"]) for r in words.running_word_count(lines, rows_per_block=2).where("word = 'hello'").collect())
     assert running == [(1, 1), (2, 2), (3, 3)]
     lat = joins.join_lateral(lines).collect()
-    assert len(lat) == 7 and {r.word: r.length for r in lat if r.word} == {"hello": 5, "world": 5, "java": 4, "flink": 5}
+    assert len(lat) == 7 and {r.word: r.length for r in lat if r.word} == {"hello": 5, "world": 5, "java": 4, "sensor": 6}
     left = joins.join_lateral_left(lines).collect()
     blank = [r for r in left if r.line_id == 4]
     assert len(blank) == 1 and blank[0].pos is None and blank[0].word is None

@@ -199,3 +199,31 @@ def test_running_stream_equals_batch_operators(spark):
     got_avg = {r.seq: r.avg for r in project_running(values, "average").collect()}
     for r in running.running_average(batch).collect():
         assert (got_avg[r.seq] is None and r.avg is None) or abs(got_avg[r.seq] - r.avg) < 1e-9
+
+
+def test_processing_window_stream_counts(spark):
+    rows = [(i, "1" if i % 3 else "2", 1000 * i, i, 2 * i) for i in range(40)]
+    root = tempfile.mkdtemp(prefix="ptwin-")
+    src, out, ckpt = f"{root}/in", f"{root}/out", f"{root}/ckpt"
+    _deliver(spark, rows, src, 3)
+    counts = jobs.processing_window_counts_query(_stream(spark, src), "10 seconds", arrival="pt")
+    from tidewater.streaming.runner import write_batch
+
+    run_batches(counts, lambda b, i: write_batch(b, i, out), ckpt, "update")
+    got = {(r.sensor_id, r.window_start): r.c for r in spark.read.parquet(out).groupBy("sensor_id", "window_start").agg(F.max("count").alias("c")).collect()}
+    want = {}
+    for seq, sid, _ts, _vc, pt in rows:
+        import datetime as dt
+
+        start = dt.datetime(1970, 1, 1) + dt.timedelta(seconds=(pt // 10) * 10)
+        want[(sid, start)] = want.get((sid, start), 0) + 1
+    assert got == want
+
+
+def test_console_preview_is_capped_and_labelled(spark, capsys):
+    from tidewater.sinks.console import preview
+
+    df = readings_df(spark, [(i, "1", i, None if i == 2 else i) for i in range(50)])
+    preview(df.orderBy("seq").select("seq", "vc"), "lvl", 3)
+    lines = capsys.readouterr().out.strip().split("\n")
+    assert lines == ["lvl> 0, 0", "lvl> 1, 1", "lvl> 2, null"]

@@ -3,7 +3,7 @@
 Each constant is one SELECT over views named after the tables (``readings``,
 ``sensor_lines``, ...), written in the portable window-function dialect that
 DuckDB also runs.  They are slow single-node formulations (running windows
-without blocks, quadratic list frames) and serve only as test references.
+without blocks, quadratic list frames) and serve only as baselines in tests.
 """
 
 # Per-key running frame over readings in arrival order.

@@ -7,14 +7,13 @@ run side by side in one session.
 
 from __future__ import annotations
 
-import sys
 import uuid
-from typing import TextIO
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators.scan import global_position
+from tidewater.sinks.console import preview
 from tidewater.session import scratch_dir
 from tidewater.sources.lines import parse_readings, write_ingested
 from tidewater.sources.tables import load, readings
@@ -124,17 +123,6 @@ def ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(good).select("line_id", "id", "ts", "vc")
 
 
-def preview(df: DataFrame, label: str | None = None, n: int = 20, out: TextIO | None = None) -> None:
-    """Print at most ``n`` rows, each prefixed by ``label>`` when given, to
-    ``out`` (standard output by default; pass ``sys.stderr`` for the error
-    stream).  Only the previewed rows reach the driver."""
-    stream = out or sys.stdout
-    prefix = f"{label}> " if label else ""
-    for row in df.limit(n).collect():
-        stream.write(prefix + ", ".join("null" if v is None else str(v) for v in row) + "\n")
-    stream.flush()
-
-
 def console_preview(spark: SparkSession, data_dir: str, label: str = "readings") -> DataFrame:
     """Readings with a label column, printing a short labelled preview to the console."""
     labelled = readings(spark, data_dir).select(F.lit(label).alias("label"), "*")

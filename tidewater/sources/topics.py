@@ -63,3 +63,13 @@ def kafka_stream(spark: SparkSession, servers: str, topic: str, starting_offsets
 def kafka_sink_options(servers: str, topic: str) -> dict[str, str]:
     """Writer options for publishing ``key``/``value`` records to a topic."""
     return {"kafka.bootstrap.servers": servers, "topic": topic}
+
+
+def publish_stream(records: DataFrame, servers: str, topic: str, checkpoint: str):
+    """Publish a stream of ``key``/``value`` records to a topic, at least once
+    (needs the Kafka connector on the classpath).  Progress is checkpointed, so a
+    restarted job resends at most the records of its last unfinished batch."""
+    writer = records.writeStream.format("kafka").option("checkpointLocation", checkpoint)
+    for key, value in kafka_sink_options(servers, topic).items():
+        writer = writer.option(key, value)
+    return writer.start()

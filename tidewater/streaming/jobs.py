@@ -132,6 +132,15 @@ def window_counts_query(readings: DataFrame, size: str = "10 seconds", delay: st
     return counts.select("sensor_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "count")
 
 
+def processing_window_counts_query(readings: DataFrame, size: str = "10 seconds", arrival: str | None = None) -> DataFrame:
+    """Per sensor, counts in tumbling processing-time windows.  Without an
+    ``arrival`` column the wall clock at processing is used.  Windows on the
+    wall clock are revised as rows arrive, so run it in update mode."""
+    at = F.col(arrival) if arrival else F.current_timestamp()
+    counts = readings.withColumn("_pt", at).groupBy("sensor_id", F.window("_pt", size)).agg(F.count(F.lit(1)).alias("count"))
+    return counts.select("sensor_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "count")
+
+
 def window_value_counts_query(readings: DataFrame, size: str = "10 seconds", slide: str = "5 seconds", delay: str = "3 seconds") -> DataFrame:
     """Counts per sliding window and level, emitted once each window closes."""
     kept = with_event_time(readings, delay).where(F.col("vc").isNotNull())
