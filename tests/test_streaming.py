@@ -227,3 +227,17 @@ def test_console_preview_is_capped_and_labelled(spark, capsys):
     preview(df.orderBy("seq").select("seq", "vc"), "lvl", 3)
     lines = capsys.readouterr().out.strip().split("\n")
     assert lines == ["lvl> 0, 0", "lvl> 1, 1", "lvl> 2, null"]
+
+
+def test_table_to_stream_rejects_other_record_types(spark, small_dir):
+    import pytest
+
+    from tidewater.plans import streams
+    from tidewater.sources.tables import as_records
+
+    assert streams.table_to_stream(spark, small_dir).columns == ["seq", "sensor_id", "ts", "vc", "pt"]
+    df = spark.read.parquet(os.path.join(small_dir, "readings.parquet"))
+    for wrong in ("seq bigint, sensor string, ts bigint, vc int, pt timestamp", "seq int, sensor_id string, ts bigint, vc int, pt timestamp"):
+        with pytest.raises(ValueError):
+            as_records(df, wrong)
+    assert as_records(df, "pt timestamp, seq bigint").columns == ["pt", "seq"]

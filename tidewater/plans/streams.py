@@ -16,7 +16,7 @@ from tidewater.sinks import files as file_sinks
 from tidewater.sinks import jdbc
 from tidewater.sources import topics
 from tidewater.sources.lines import parse_readings
-from tidewater.sources.tables import load_stream
+from tidewater.sources.tables import as_records, load_stream
 from tidewater.streaming import jobs
 from tidewater.streaming.runner import run_batches, run_to_files
 
@@ -101,9 +101,7 @@ def table_to_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     view = f"readings_stream_{abs(hash(data_dir)) % 10**8}"
     load_stream(spark, data_dir, "readings").createOrReplaceTempView(view)
-    from pyspark.sql.types import _parse_datatype_string
-
-    records = spark.sql(f"SELECT * FROM {view}").to(_parse_datatype_string(READING_RECORD))
+    records = as_records(spark.sql(f"SELECT * FROM {view}"), READING_RECORD)
     out, ckpt = _folders(spark, "table_to_stream")
     run_to_files(records, out, ckpt)
     return spark.read.parquet(out)
@@ -114,7 +112,7 @@ def stream_table_to_jdbc(spark: SparkSession, data_dir: str, url: str, table: st
     SQL and appended to a database table; returns the rows the table received."""
     prepare(spark)
     stream = load_stream(spark, data_dir, "readings").select(F.col("sensor_id").alias("id"), "ts", "vc")
-    view = f"water_sensor_{abs(hash((data_dir, table))) % 10**8}"
+    view = "water_sensor"
     stream.createOrReplaceTempView(view)
     _out, ckpt = _folders(spark, "stream_table_to_jdbc")
     jdbc.stream_to_jdbc(spark.sql(f"SELECT * FROM {view}"), url, table, ckpt, properties, available_now=True)

@@ -23,11 +23,6 @@ SELECT "partition" AS source_partition, "offset" AS source_offset, key, value FR
 WHERE topic = 'water-levels' AND (txn_state IS NULL OR txn_state = 'committed')
 """
 
-RUNNING_COUNT_PER_SHARD_STREAM_SQL = """
-SELECT seq, CAST(seq % 4 AS INTEGER) AS shard, row_number() OVER (PARTITION BY seq % 4 ORDER BY seq) AS count
-FROM readings
-"""
-
 _RUN = "PARTITION BY sensor_id ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 
 RUNNING_AGGREGATES_STREAM_SQL = f"""

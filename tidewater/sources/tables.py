@@ -42,3 +42,19 @@ def load_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_tri
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return load(spark, data_dir, "readings")
+
+
+def as_records(df: DataFrame, schema: str) -> DataFrame:
+    """The rows of ``df`` as records of ``schema`` (a DDL string), in its column
+    order.  A column missing from ``df`` or of another type is an error raised
+    here, before any row is produced; nothing is cast or filled in."""
+    from pyspark.sql.types import StructType
+
+    want = StructType.fromDDL(schema)
+    have = {f.name: f.dataType for f in df.schema.fields}
+    for field in want.fields:
+        if field.name not in have:
+            raise ValueError(f"record field {field.name!r} is not a column of the query")
+        if have[field.name] != field.dataType:
+            raise ValueError(f"record field {field.name!r} is {field.dataType.simpleString()}, the query gives {have[field.name].simpleString()}")
+    return df.select(*[field.name for field in want.fields])
