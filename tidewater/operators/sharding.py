@@ -19,6 +19,12 @@ def shard_even(df: DataFrame, n: int) -> DataFrame:
     return df.repartition(n).withColumn("shard", F.spark_partition_id())
 
 
+def shard_narrow(df: DataFrame, n: int) -> DataFrame:
+    """Merge input splits into ``n`` shards without a shuffle: each shard takes
+    a local subset of the splits, so rows stay on the executors that read them."""
+    return df.coalesce(n).withColumn("shard", F.spark_partition_id())
+
+
 def shard_random(df: DataFrame, n: int, seed: int, by: str = "seq") -> DataFrame:
     """A pseudo-random shard that depends only on ``by`` and ``seed``, so reruns
     and task retries agree; each shard gets about 1/n of the rows."""
