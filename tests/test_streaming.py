@@ -241,3 +241,29 @@ def test_table_to_stream_rejects_other_record_types(spark, small_dir):
         with pytest.raises(ValueError):
             as_records(df, wrong)
     assert as_records(df, "pt timestamp, seq bigint").columns == ["pt", "seq"]
+
+
+def test_processing_time_timers_fire_once_per_key_and_time(spark):
+    import time
+
+    from tidewater.streaming.process import processing_timers
+
+    root = tempfile.mkdtemp(prefix="pttimers-")
+    src, out, ckpt = f"{root}/in", f"{root}/out", f"{root}/ckpt"
+    readings_df(spark, [(1, "a", 1, 1), (2, "a", 2, 2), (3, "b", 3, 3), (4, None, 4, 4)]).coalesce(1).write.parquet(src)
+    started = time.time()
+    query = run_to_files(processing_timers(_stream(spark, src), delay_ms=2000), out, ckpt, available_now=False, processing_time="1 second")
+    try:
+        deadline = time.time() + 60
+        while time.time() < deadline:
+            time.sleep(1)
+            try:
+                if spark.read.parquet(out).count() >= 3:
+                    break
+            except Exception:
+                pass
+    finally:
+        query.stop()
+    fired = spark.read.parquet(out).collect()
+    assert sorted((r.sensor_id is None, r.sensor_id) for r in fired) == [(False, "a"), (False, "b"), (True, None)]
+    assert all(r.fire_time.timestamp() >= started for r in fired)

@@ -16,8 +16,9 @@ from tidewater.sinks import files as file_sinks
 from tidewater.sinks import jdbc
 from tidewater.sources import topics
 from tidewater.sources.lines import parse_readings
-from tidewater.sources.tables import as_records, load_stream
+from tidewater.sources.tables import as_records, load_stream, readings
 from tidewater.streaming import jobs
+from tidewater.streaming.process import sensor_activity
 from tidewater.streaming.runner import run_batches, run_to_files
 
 
@@ -133,8 +134,6 @@ def readings_to_jdbc(spark: SparkSession, data_dir: str, url: str, table: str, p
 def generated_content_to_jdbc(spark: SparkSession, data_dir: str, url: str, table: str = "content_sink", properties: dict | None = None) -> DataFrame:
     """Declare a generated source (decimal strings 1..R, R the readings count)
     and a database sink by DDL, then INSERT INTO the sink; returns its contents."""
-    from tidewater.sources.tables import readings
-
     prepare(spark)
     n = readings(spark, data_dir).count()
     suffix = abs(hash((data_dir, table, url))) % 10**8
@@ -195,8 +194,6 @@ def lines_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyed_process(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-sensor user logic with keyed state and an event-time timer: counts,
     last level, and an alert once a sensor has been silent for 5 s of event time."""
-    from tidewater.streaming.process import sensor_activity
-
     out, ckpt = _folders(spark, "keyed_process")
     run_to_files(sensor_activity(load_stream(spark, data_dir, "readings")), out, ckpt)
     return spark.read.parquet(out)

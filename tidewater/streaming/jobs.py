@@ -8,7 +8,7 @@ where it left off; ``read_*`` functions give what a reader of the sink sees.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -152,8 +152,6 @@ def top_n_of_closed_windows(counts: DataFrame, n: int = 2) -> DataFrame:
     """Rank the levels of windows that closed in one micro-batch: in append
     mode a window's counts all arrive in the same batch, so ranking within the
     batch is exact."""
-    from pyspark.sql import Window
-
     w = Window.partitionBy("window_start").orderBy(F.desc("count"), F.asc("vc"))
     ranked = counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
     return ranked.select("window_start", "window_end", "rank", "vc", "count")

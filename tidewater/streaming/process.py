@@ -113,3 +113,37 @@ def sensor_activity(readings_stream: DataFrame, timer_ms: int = 5000, delay: str
     """``SensorActivity`` over a readings stream, with event time from ``ts`` (ms)."""
     with_time = readings_stream.select("seq", "sensor_id", "ts", "vc", F.timestamp_millis("ts").alias("et"))
     return keyed_process(with_time, "sensor_id", SensorActivity(timer_ms), SENSOR_ACTIVITY_SCHEMA, "et", delay)
+
+
+TIMER_FIRING_SCHEMA = "sensor_id string, fire_time timestamp"
+
+
+class ProcessingTimers(StatefulProcessor):
+    """Each row schedules a callback ``delay_ms`` of processing time after it is
+    processed; rows of a key in one micro-batch share the batch's processing
+    time, so equal key and time fire once.  Emits ``(key, fire_time)`` per firing."""
+
+    def __init__(self, delay_ms: int = 5000):
+        self.delay_ms = delay_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+
+    def handleInputRows(self, key, rows, timerValues):
+        for _ in rows:
+            pass
+        self.handle.registerTimer(timerValues.getCurrentProcessingTimeInMs() + self.delay_ms)
+        return iter([])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
+        fire = pd.to_datetime(expiredTimerInfo.getExpiryTimeInMs(), unit="ms")
+        yield pd.DataFrame({"sensor_id": [key[0]], "fire_time": [fire]})
+
+    def close(self) -> None:
+        pass
+
+
+def processing_timers(readings_stream: DataFrame, delay_ms: int = 5000) -> DataFrame:
+    """Processing-time timers per sensor on a live stream; run it with a
+    processing-time trigger, since timers fire on the wall clock."""
+    return keyed_process(readings_stream.select("sensor_id"), "sensor_id", ProcessingTimers(delay_ms), TIMER_FIRING_SCHEMA)
