@@ -352,25 +352,68 @@ def running_histogram(df, key="sensor_id", order="seq", value="vc", rows_per_blo
     to its count.  A row with a null value repeats the previous map.
 
     The output is inherently rows times distinct values.  The per-row maps are
-    built by a pandas fold per ``(key, block)``, seeded with the counts of the
+    built by a vectorised Arrow fold per ``(key, block)``, seeded with the counts of the
     key's earlier blocks; those carried counts come from a fold over per-block
     value counts, one group per key holding at most blocks times distinct values.
     """
     # The folds are nested so that Spark ships them with the job rather than
     # importing this module on the workers.
-    def _histogram_fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        """Fold one ``(key, block)``: start from the carried counts, then after each
-        row emit the whole value-to-count map."""
+    def _histogram_fold(table):
+        """Fold one ``(key, block)``: start from the carried counts, then after
+        each row emit the whole value-to-count map, built as Arrow arrays.
+
+        The keys present after row i are the carried keys followed by the new
+        values in order of first appearance, a prefix of one list; counts are
+        cumulative sums of one-hot increments, taken in chunks of rows so that
+        memory stays bounded by chunk size times distinct values.
+        """
+        import numpy as np
+        import pyarrow as pa
+
+        pdf = table.to_pandas()
         carried = pdf[pdf["_kind"] == 0]
-        counts = {int(v): int(n) for v, n in zip(carried["_v"], carried["_n"])}
-        rows = pdf[pdf["_kind"] == 1].sort_values("_o")
-        maps = []
-        for v in rows["_v"].to_numpy():
-            if not pd.isna(v):
-                iv = int(v)
-                counts[iv] = counts.get(iv, 0) + 1
-            maps.append(dict(counts))
-        return pd.DataFrame({"_o": rows["_o"].to_numpy(), "_k": rows["_k"].to_numpy(), "counts": maps})
+        rows = pdf[pdf["_kind"] == 1].sort_values("_o", kind="stable")
+        carry_keys = carried["_v"].to_numpy(dtype="int64")
+        carry_counts = carried["_n"].to_numpy(dtype="int64")
+        raw = rows["_v"].to_numpy(dtype="float64")
+        valid = ~np.isnan(raw)
+        positions = np.nonzero(valid)[0]
+        vals = raw[valid].astype("int64")
+        uniq, first = np.unique(vals, return_index=True)
+        fresh = ~np.isin(uniq, carry_keys)
+        order = np.argsort(first[fresh], kind="stable")
+        new_vals = uniq[fresh][order]
+        new_first_row = np.sort(positions[first[fresh]])
+        keys = np.concatenate([carry_keys, new_vals])
+        width = len(keys)
+        code_of = {int(k): i for i, k in enumerate(keys)}
+        codes = np.array([code_of[int(x)] for x in vals], dtype="int64")
+        n = len(rows)
+        active = len(carry_keys) + np.searchsorted(new_first_row, np.arange(n), side="right")
+        row_codes = np.full(n, -1, dtype="int64")
+        row_codes[positions] = codes
+        base = np.zeros(width, dtype="int64")
+        base[: len(carry_counts)] = carry_counts
+        step = max(1, (1 << 22) // max(width, 1))
+        out_keys, out_counts = [], []
+        for start in range(0, n, step):
+            stop = min(n, start + step)
+            inc = np.zeros((stop - start, width), dtype="int64")
+            hit = row_codes[start:stop] >= 0
+            inc[np.nonzero(hit)[0], row_codes[start:stop][hit]] = 1
+            cum = base + np.cumsum(inc, axis=0)
+            base = cum[-1] if len(cum) else base
+            mask = np.arange(width)[None, :] < active[start:stop, None]
+            out_keys.append(np.broadcast_to(keys, cum.shape)[mask])
+            out_counts.append(cum[mask])
+        offsets = np.concatenate([[0], np.cumsum(active)]).astype("int32")
+        maps = pa.MapArray.from_arrays(
+            pa.array(offsets, pa.int32()),
+            pa.array(np.concatenate(out_keys) if out_keys else np.array([], "int64"), pa.int32()),
+            pa.array(np.concatenate(out_counts) if out_counts else np.array([], "int64"), pa.int64()),
+        )
+        picked = pa.array(rows.index.to_numpy(), pa.int64())
+        return pa.table({"_o": table.column("_o").take(picked), "_k": table.column("_k").take(picked), "counts": maps})
 
     def _carry_fold(pdf: pd.DataFrame) -> pd.DataFrame:
         """For one key: for each of its blocks, the counts of all strictly earlier blocks."""
@@ -431,5 +474,5 @@ def running_histogram(df, key="sensor_id", order="seq", value="vc", rows_per_blo
             T.StructField("counts", T.MapType(T.IntegerType(), T.LongType())),
         ]
     )
-    maps = feed.groupBy("_k", BLOCK).applyInPandas(_histogram_fold, fold_schema)
+    maps = feed.groupBy("_k", BLOCK).applyInArrow(_histogram_fold, fold_schema)
     return maps.select(F.col("_o").alias(order), F.col("_k").alias(key), "counts")
