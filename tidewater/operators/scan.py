@@ -89,7 +89,13 @@ class BlockedScan:
         self.df = df.withColumn(KEY, key).withColumn(
             BLOCK, F.expr(f"({self.order[0]} - {low}) div {width}").cast("long")
         )
-        part = Window.partitionBy(KEY, BLOCK).orderBy(*self.order)
+        if self.n_blocks == 1:
+            # No carry join follows, so partition on the plain key columns, which
+            # sort faster than the struct key (string prefixes sort natively).
+            part = Window.partitionBy(*(self.keys or [BLOCK])).orderBy(*self.order)
+        else:
+            # The carry join on (key, block) reuses this partitioning of the big side.
+            part = Window.partitionBy(KEY, BLOCK).orderBy(*self.order)
         # Frame of the current row and all earlier rows of its key within the block.
         self.upto: WindowSpec = part.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         # Frame of the earlier rows only.
