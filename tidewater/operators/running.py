@@ -476,3 +476,13 @@ def running_histogram(df, key="sensor_id", order="seq", value="vc", rows_per_blo
     )
     maps = feed.groupBy("_k", BLOCK).applyInArrow(_histogram_fold, fold_schema)
     return maps.select(F.col("_o").alias(order), F.col("_k").alias(key), "counts")
+
+
+def running_histogram_changes(df, key="sensor_id", order="seq", value="vc", rows_per_block=DEFAULT_ROWS_PER_BLOCK):
+    """Per key, after each row with a non-null ``value``: only the map entry
+    that changed, the count of that value so far.  Linear in the rows, where
+    ``running_histogram`` emits rows times distinct values; applying the
+    changes in order rebuilds every full map."""
+    kept = df.where(F.col(value).isNotNull())
+    counted = running_count(kept, [key, value], [order], "count", rows_per_block)
+    return counted.select(order, key, value, F.col("count").cast("long").alias("count"))

@@ -392,3 +392,8 @@ def timers_processing(spark, data_dir):
 def timers_event(spark, data_dir):
     """Event-time timers 5 s after each reading that the final watermark reached."""
     return timers.event_time_timers(readings(spark, data_dir), delay_ms=5000, watermark_delay_ms=3000)
+
+
+def running_histogram_changes(spark, data_dir):
+    """Per sensor, after each reading with a level: that level's count so far."""
+    return running.running_histogram_changes(readings(spark, data_dir))

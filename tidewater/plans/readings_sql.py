@@ -284,3 +284,8 @@ SELECT DISTINCT sensor_id, ts + 5000 AS fire_ts FROM readings
 WHERE ts + 5000 <= (SELECT max(ts) FROM readings) - 3001
 """
 
+
+RUNNING_HISTOGRAM_CHANGES_SQL = """
+SELECT seq, sensor_id, vc, row_number() OVER (PARTITION BY sensor_id, vc ORDER BY seq) AS count
+FROM readings WHERE vc IS NOT NULL
+"""
