@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -33,12 +35,28 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def load_stream(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read one table as a stream: the folder is watched for Parquet files of that table."""
+    """Read one table as a stream of its Parquet files.
+
+    A table stored as a folder of part files is watched as that folder.  A table
+    stored as a single file is read by watching ``data_dir`` for files with the
+    table's file name, so no other table's files are picked up.
+    """
     prepare(spark)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir)
+    if _is_single_file(path):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
+    return reader.parquet(path)
+
+
+def _is_single_file(path: str) -> bool:
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" in local:
+        # Remote tables are folders of part files.
+        return False
+    return os.path.isfile(local)
 
 
 def readings(spark: SparkSession, data_dir: str) -> DataFrame:
