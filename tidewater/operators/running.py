@@ -454,19 +454,20 @@ def running_histogram(df, key="sensor_id", order="seq", value="vc", rows_per_blo
         return res
 
     carried = block_counts.groupBy("_k").applyInPandas(carry_fn, carry_schema).where(F.col(BLOCK) >= 0)
-    if scan.single:
-        carried = carried.limit(0)
     order_type = df.schema[order].dataType
-    feed = base.select(BLOCK, "_o", "_k", "_v", F.lit(None).cast("long").alias("_n"), F.lit(1).alias("_kind")).unionByName(
-        carried.select(
-            BLOCK,
-            F.lit(None).cast(order_type).alias("_o"),
-            "_k",
-            "_v",
-            "_n",
-            F.lit(0).alias("_kind"),
+    feed = base.select(BLOCK, "_o", "_k", "_v", F.lit(None).cast("long").alias("_n"), F.lit(1).alias("_kind"))
+    if not scan.single:
+        # Earlier blocks' counts enter each block's fold as carry rows.
+        feed = feed.unionByName(
+            carried.select(
+                BLOCK,
+                F.lit(None).cast(order_type).alias("_o"),
+                "_k",
+                "_v",
+                "_n",
+                F.lit(0).alias("_kind"),
+            )
         )
-    )
     fold_schema = T.StructType(
         [
             T.StructField("_o", order_type),

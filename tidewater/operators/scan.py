@@ -18,7 +18,9 @@ steps:
    computed on the summary table, whose size is bounded by the number of blocks
    per key; it is joined back on ``(key, block)`` and combined with step 1.
 
-The join keeps the big side in place: step 1 already hash-partitions the rows by
+Only hot keys, those with more rows than a block, are cut into ranges; every
+other key keeps all its rows in block 0, where the window alone is exact.  The
+join keeps the big side in place: step 1 already hash-partitions the rows by
 ``(key, block)``, which is the join's own distribution, so only the small carry
 table moves.  Keys are wrapped in a struct so that null keys form one group and
 match each other in the join.
@@ -50,8 +52,8 @@ MAX_BLOCKS = 100_000
 BROADCAST_CARRY_ROWS = 200_000
 
 
-def block_width(df: DataFrame, order_col: str, rows_per_block: int) -> tuple[int, int, int]:
-    """Return ``(low, width, n_blocks)`` for cutting ``order_col`` into ranges.
+def block_width(df: DataFrame, order_col: str, rows_per_block: int) -> tuple[int, int, int, int]:
+    """Return ``(low, width, n_blocks, count)`` for cutting ``order_col`` into ranges.
 
     One aggregate over the order column (min, max, count) sizes the ranges so
     that each holds about ``rows_per_block`` rows when the order values are
@@ -60,11 +62,11 @@ def block_width(df: DataFrame, order_col: str, rows_per_block: int) -> tuple[int
     row = df.agg(F.min(order_col), F.max(order_col), F.count(F.lit(1))).first()
     low, high, count = row[0], row[1], row[2]
     if not count or low is None:
-        return 0, 1, 1
+        return 0, 1, 1, 0
     n_blocks = min(MAX_BLOCKS, max(1, -(-count // rows_per_block)))
     width = max(1, -(-(high - low + 1) // n_blocks))
     n_blocks = (high - low) // width + 1
-    return low, width, n_blocks
+    return low, width, n_blocks, count
 
 
 class BlockedScan:
@@ -84,11 +86,26 @@ class BlockedScan:
     ):
         self.keys = list(keys)
         self.order = list(order)
-        low, width, self.n_blocks = block_width(df, self.order[0], rows_per_block)
+        low, width, self.n_blocks, count = block_width(df, self.order[0], rows_per_block)
         key = F.struct(*[F.col(k) for k in self.keys]) if self.keys else F.struct(F.lit(0).alias("all"))
-        self.df = df.withColumn(KEY, key).withColumn(
-            BLOCK, F.expr(f"({self.order[0]} - {low}) div {width}").cast("long")
-        )
+        keyed = df.withColumn(KEY, key)
+        ranges = F.expr(f"({self.order[0]} - {low}) div {width}").cast("long")
+        if self.keys and self.n_blocks > 1:
+            # Only hot keys are cut into ranges; a key with no more rows than a
+            # block keeps them all in block 0 and needs no carry.  There are at
+            # most count / threshold hot keys, a bound that makes them safe to
+            # broadcast.
+            threshold = max(rows_per_block, -(-count // self.n_blocks))
+            hot = (
+                keyed.groupBy(KEY)
+                .agg(F.count(F.lit(1)).alias("_rows"))
+                .where(F.col("_rows") > threshold)
+                .select(KEY, F.lit(True).alias("_hot"))
+            )
+            keyed = keyed.join(F.broadcast(hot), KEY, "left")
+            self.df = keyed.withColumn(BLOCK, F.when(F.col("_hot"), ranges).otherwise(F.lit(0).cast("long"))).drop("_hot")
+        else:
+            self.df = keyed.withColumn(BLOCK, ranges)
         if self.n_blocks == 1:
             # No carry join follows, so partition on the plain key columns, which
             # sort faster than the struct key (string prefixes sort natively).
