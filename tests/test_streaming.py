@@ -267,3 +267,17 @@ def test_processing_time_timers_fire_once_per_key_and_time(spark):
     fired = spark.read.parquet(out).collect()
     assert sorted((r.sensor_id is None, r.sensor_id) for r in fired) == [(False, "a"), (False, "b"), (True, None)]
     assert all(r.fire_time.timestamp() >= started for r in fired)
+
+
+def test_running_operators_accept_streams(spark):
+    rows = _random_readings(120, seed=9)
+    root = tempfile.mkdtemp(prefix="dispatch-")
+    src = f"{root}/in"
+    _deliver(spark, rows, src, 3)
+    batch = readings_df(spark, rows)
+    for name, op in (("sum", running.running_sum), ("top", running.running_top_k), ("jump", running.jump_alerts), ("max_by", running.running_max_by)):
+        out, ckpt = f"{root}/{name}", f"{root}/{name}_ckpt"
+        streamed = op(_stream(spark, src))
+        assert streamed.isStreaming and streamed.columns == op(batch).columns
+        run_to_files(streamed, out, ckpt)
+        assert as_multiset(spark.read.parquet(out).collect()) == as_multiset(op(batch).collect()), name

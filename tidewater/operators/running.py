@@ -162,11 +162,23 @@ def fold_previous_row(name: str, value: Column, order_col: str) -> Fold:
 
 # ---------------------------------------------------------------------------
 # Operators over readings-shaped tables
+#
+# Each operator accepts a batch or a streaming DataFrame.  Analytic windows are
+# not allowed on streams, so a stream is folded in keyed state instead; both
+# forms return the same columns.
+
+
+def _streamed(df, kind, key, order, time, value):
+    from tidewater.streaming.running import project_running, running_readings_query
+
+    return project_running(running_readings_query(df, key, order, time, value), kind, key, order, time, value)
 
 
 def running_sum(df, key="sensor_id", order="seq", value="vc", first="ts", rows_per_block=DEFAULT_ROWS_PER_BLOCK):
     """Per key, after each row: the 64-bit sum of non-null ``value`` so far, with
     ``first`` kept at the key's first row's value."""
+    if df.isStreaming:
+        return _streamed(df, "sum", key, order, first, value)
     out = run_folds(
         df,
         [key],
@@ -184,11 +196,15 @@ def _running_extreme(df, key, order, value, first, rows_per_block, fold):
 
 def running_min(df, key="sensor_id", order="seq", value="vc", first="ts", rows_per_block=DEFAULT_ROWS_PER_BLOCK):
     """Per key, after each row: the smallest non-null ``value`` so far; ``first`` keeps the first row's value."""
+    if df.isStreaming:
+        return _streamed(df, "min", key, order, first, value)
     return _running_extreme(df, key, order, value, first, rows_per_block, fold_min)
 
 
 def running_max(df, key="sensor_id", order="seq", value="vc", first="ts", rows_per_block=DEFAULT_ROWS_PER_BLOCK):
     """Per key, after each row: the largest non-null ``value`` so far; ``first`` keeps the first row's value."""
+    if df.isStreaming:
+        return _streamed(df, "max", key, order, first, value)
     return _running_extreme(df, key, order, value, first, rows_per_block, fold_max)
 
 
@@ -196,6 +212,8 @@ def running_min_by(df, key="sensor_id", order="seq", value="vc", carried=("ts",)
     """Per key, after each row: the earlier-or-current row with the smallest
     non-null ``value``, the earliest winning ties.  Returns its order value as
     ``min_<order>`` and its ``carried`` columns and ``value``."""
+    if df.isStreaming:
+        return _streamed(df, "min_by", key, order, carried[0], value)
     pick = F.when(
         F.col(value).isNotNull(),
         F.struct(F.col(value).alias("v"), F.col(order).alias("o"), *[F.col(c).alias(f"c{i}") for i, c in enumerate(carried)]),
@@ -214,6 +232,8 @@ def running_max_by(df, key="sensor_id", order="seq", value="vc", carried=("ts",)
     """Per key, after each row: the earlier-or-current row with the largest
     non-null ``value``, the earliest winning ties (the order is negated inside
     the comparison).  Returns ``max_<order>``, the ``carried`` columns and ``value``."""
+    if df.isStreaming:
+        return _streamed(df, "max_by", key, order, carried[0], value)
     pick = F.when(
         F.col(value).isNotNull(),
         F.struct(F.col(value).alias("v"), (-F.col(order)).alias("o"), *[F.col(c).alias(f"c{i}") for i, c in enumerate(carried)]),
@@ -232,6 +252,8 @@ def running_reduce(df, key="sensor_id", order="seq", summed=("ts", "vc"), rows_p
     """Per key, a running left fold that keeps the key and adds up ``summed``
     columns in 64 bits; the first row passes through.  Nulls are skipped, so a
     column is null only while all its values so far are null."""
+    if df.isStreaming:
+        return _streamed(df, "reduce", key, order, summed[0], summed[1])
     folds = [fold_sum(f"{c}_sum", F.col(c).cast("long")) for c in summed]
     out = run_folds(df, [key], [order], folds, rows_per_block)
     return out.select(order, key, *[f"{c}_sum" for c in summed])
@@ -239,6 +261,8 @@ def running_reduce(df, key="sensor_id", order="seq", summed=("ts", "vc"), rows_p
 
 def running_total(df, key="sensor_id", order="seq", value="vc", rows_per_block=DEFAULT_ROWS_PER_BLOCK):
     """Per key, after each row: the key and the 64-bit total of non-null ``value`` so far."""
+    if df.isStreaming:
+        return _streamed(df, "total", key, order, "ts", value)
     out = run_folds(df, [key], [order], [fold_sum("total", F.col(value).cast("long"))], rows_per_block)
     return out.select(order, key, "total")
 
@@ -246,6 +270,8 @@ def running_total(df, key="sensor_id", order="seq", value="vc", rows_per_block=D
 def running_average(df, key="sensor_id", order="seq", value="vc", rows_per_block=DEFAULT_ROWS_PER_BLOCK):
     """Per key, after each row: exact 64-bit sum over count of non-null ``value``
     so far, as a double; null while the count is zero."""
+    if df.isStreaming:
+        return _streamed(df, "average", key, order, "ts", value)
     out = run_folds(
         df,
         [key],
@@ -268,6 +294,12 @@ def jump_alerts(df, key="sensor_id", order="seq", value="vc", threshold=10, init
     non-null value by more than ``threshold``.  Rows with a null value are
     skipped entirely; the previous value starts at ``initial``.  The difference
     is taken in 64 bits."""
+    if df.isStreaming:
+        from tidewater.streaming.jobs import jump_alerts_query
+
+        renamed = df.select(F.col(order).alias("seq"), F.col(key).alias("sensor_id"), F.col(value).alias("vc"))
+        alerts = jump_alerts_query(renamed, threshold, initial)
+        return alerts.select(F.col("seq").alias(order), F.col("sensor_id").alias(key), F.col("vc").alias(value), "previous")
     out = run_folds(df, [key], [order], [fold_last_non_null_before("_prev", F.col(value), order)], rows_per_block)
     previous = F.coalesce(F.col("_prev"), F.lit(initial).cast("int"))
     alerts = out.where(F.col(value).isNotNull()).select(order, key, value, previous.alias("previous"))
@@ -312,6 +344,8 @@ def _chained_top_k(df: DataFrame, value: str, before: WindowSpec, upto: WindowSp
 def running_top_k(df, key="sensor_id", order="seq", value="vc", k=3, rows_per_block=DEFAULT_ROWS_PER_BLOCK):
     """Per key, after each row: the k largest non-null ``value`` so far,
     descending, equal values kept separately; shorter while fewer exist."""
+    if df.isStreaming:
+        return _streamed(df, "top_k", key, order, "ts", value)
     scan = BlockedScan(df, [key], [order], rows_per_block)
     local = _chained_top_k(scan.df, value, scan.before, scan.upto, k, "_local_top")
     if scan.single:
