@@ -281,3 +281,26 @@ def test_running_operators_accept_streams(spark):
         assert streamed.isStreaming and streamed.columns == op(batch).columns
         run_to_files(streamed, out, ckpt)
         assert as_multiset(spark.read.parquet(out).collect()) == as_multiset(op(batch).collect()), name
+
+
+def test_window_counts_and_dedupe_accept_streams(spark):
+    from tidewater.operators import windows
+    from tidewater.operators.dedupe import keep_first_arrival
+
+    # Event times rise by 1 s per row from a 2026 instant; exact copies of rows
+    # 3 and 7 arrive last.
+    base = 1_777_852_800_000
+    rows = [(i, "a" if i % 2 else "b", base + 1000 * i, i % 5) for i in range(40)]
+    rows += [(100, "a", base + 3000, 3), (101, "a", base + 7000, 2)]
+    root = tempfile.mkdtemp(prefix="winstream-")
+    src = f"{root}/in"
+    _deliver(spark, rows, src, 4)
+    counted = windows.window_counts_event(_stream(spark, src), size_ms=10_000, delay_ms=3000)
+    assert counted.isStreaming
+    run_to_files(counted, f"{root}/w", f"{root}/w_ckpt")
+    got = {(r.sensor_id, r.window_start): r["count"] for r in spark.read.parquet(f"{root}/w").collect()}
+    batch = {(r.sensor_id, r.window_start): r["count"] for r in windows.window_counts_event(readings_df(spark, rows), delay_ms=3000).collect()}
+    assert got and all(batch[k] == v for k, v in got.items())
+    deduped = keep_first_arrival(_stream(spark, src))
+    run_to_files(deduped, f"{root}/d", f"{root}/d_ckpt")
+    assert sorted(r.seq for r in spark.read.parquet(f"{root}/d").collect()) == list(range(40))

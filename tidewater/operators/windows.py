@@ -38,7 +38,14 @@ def window_contents_event(
 ) -> DataFrame:
     """Per key and tumbling event-time window: the count and all kept rows as
     ``(order, time, value)`` structs sorted by ``order``.  Rows late under one
-    global watermark ``delay_ms`` behind are left out."""
+    global watermark ``delay_ms`` behind are left out.  On a stream the
+    watermark moves between micro-batches and windows are emitted once closed."""
+    if df.isStreaming:
+        grouped = _watermarked(df, time, delay_ms).groupBy(key, F.window("_et", f"{size_ms} milliseconds")).agg(
+            F.count(F.lit(1)).alias("count"),
+            F.array_sort(F.collect_list(_row_struct(order, time, value))).alias("rows"),
+        )
+        return grouped.select(key, F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "count", "rows")
     flagged = flag_late(df, time, order, size_ms, delay_ms, rows_per_block).where(~F.col("_late"))
     grouped = flagged.groupBy(key, "_wstart").agg(
         F.count(F.lit(1)).alias("count"),
@@ -57,12 +64,23 @@ def window_counts_event(
     rows_per_block: int = GLOBAL_ROWS_PER_BLOCK,
 ) -> DataFrame:
     """Per key, row counts in tumbling event-time windows, leaving out rows that
-    are late under one global watermark ``delay_ms`` behind."""
+    are late under one global watermark ``delay_ms`` behind.  On a stream the
+    watermark moves between micro-batches and windows are emitted once closed."""
+    if df.isStreaming:
+        grouped = _watermarked(df, time, delay_ms).groupBy(key, F.window("_et", f"{size_ms} milliseconds")).agg(
+            F.count(F.lit(1)).alias("count")
+        )
+        return grouped.select(key, F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "count")
     flagged = flag_late(df, time, order, size_ms, delay_ms, rows_per_block).where(~F.col("_late"))
     grouped = flagged.groupBy(key, "_wstart").agg(F.count(F.lit(1)).alias("count"))
     return grouped.select(key, *_bounds(F.col("_wstart"), size_ms), "count")
 
 
+def _watermarked(df: DataFrame, time: str, delay_ms: int) -> DataFrame:
+    """Event time from epoch milliseconds, with a watermark ``delay_ms`` behind."""
+    return df.withColumn("_et", F.timestamp_millis(F.col(time).cast("long"))).withWatermark("_et", f"{delay_ms} milliseconds")
+
+
 def _processing_window(df: DataFrame, arrival: str, size: str) -> DataFrame:
     return df.withColumn("_w", F.window(F.col(arrival), size))
 
