@@ -37,10 +37,13 @@ class Fold:
 
     name: str
     local: Callable[[BlockedScan], Column]
-    block: Callable[[BlockedScan], Column]
+    block: Callable[[BlockedScan], Column] | None
     prefix: Callable[[str, WindowSpec], Column]
     combine: Callable[[Column, Column], Column]
     needs_lag: bool = False
+    # With ``block`` None, a block's summary is the running value at its last
+    # row, read from the window output, which is already partitioned and
+    # sorted by (key, block, order): no second scan, shuffle or sort.
 
 
 def run_folds(
@@ -63,7 +66,15 @@ def run_folds(
             ],
         )
         return scan.finish(out.drop(*[f"_l_{f.name}" for f in folds]))
-    summary = scan.summary(*[f.block(scan).alias(f"_b_{f.name}") for f in folds])
+    order_key = F.struct(*[F.col(c) for c in order]) if len(order) > 1 else F.col(order[0])
+    from_source = [f for f in folds if f.block is not None]
+    from_local = [f for f in folds if f.block is None]
+    summary = None
+    if from_source:
+        summary = scan.summary(*[f.block(scan).alias(f"_b_{f.name}") for f in from_source])
+    if from_local:
+        last = local.groupBy(KEY, BLOCK).agg(*[F.max_by(f"_l_{f.name}", order_key).alias(f"_b_{f.name}") for f in from_local])
+        summary = last if summary is None else summary.join(last, [KEY, BLOCK])
     prefix = {}
     for f in folds:
         fn = (lambda w, f=f: f.prefix(f"_b_{f.name}", w))
@@ -109,7 +120,7 @@ def fold_min(name: str, value: Column) -> Fold:
     return Fold(
         name,
         local=lambda s: F.min(value).over(s.upto),
-        block=lambda s: F.min(value),
+        block=None,
         prefix=lambda b, w: F.min(b).over(w),
         combine=lambda c, l: F.least(c, l),
     )
@@ -120,7 +131,7 @@ def fold_max(name: str, value: Column) -> Fold:
     return Fold(
         name,
         local=lambda s: F.max(value).over(s.upto),
-        block=lambda s: F.max(value),
+        block=None,
         prefix=lambda b, w: F.max(b).over(w),
         combine=lambda c, l: F.greatest(c, l),
     )
