@@ -304,3 +304,18 @@ def test_window_counts_and_dedupe_accept_streams(spark):
     deduped = keep_first_arrival(_stream(spark, src))
     run_to_files(deduped, f"{root}/d", f"{root}/d_ckpt")
     assert sorted(r.seq for r in spark.read.parquet(f"{root}/d").collect()) == list(range(40))
+
+
+def test_running_word_count_stream_equals_batch(spark):
+    # Made-up text lines for the test, with repeats, blanks and an empty line.
+    lines = [(i, v) for i, v in enumerate(["a b a", "  ", "", "b  c", "a b a", "\tx", "c c c", "é e\u0301"])]
+    root = tempfile.mkdtemp(prefix="runwords-")
+    src, out, ckpt = f"{root}/in", f"{root}/out", f"{root}/ckpt"
+    schema = "line_id long, value string"
+    for part in (lines[:3], lines[3:6], lines[6:]):
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(src)
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(src)
+        run_to_files(jobs.running_word_count_query(stream), out, ckpt)
+    got = spark.read.parquet(out).collect()
+    want = words.running_word_count(spark.createDataFrame(lines, schema)).collect()
+    assert as_multiset(got) == as_multiset(want)

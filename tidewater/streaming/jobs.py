@@ -34,6 +34,37 @@ def read_word_counts(spark: SparkSession, out_path: str) -> DataFrame:
     return spark.read.parquet(out_path).groupBy("word").agg(F.max("count").alias("count"))
 
 
+RUNNING_WORD_SCHEMA = "line_id long, pos int, word string, count long"
+
+
+def running_word_count_query(lines: DataFrame, text: str = "value", order: str = "line_id") -> DataFrame:
+    """For each token occurrence of a stream of lines, the count of that word so
+    far.  The count per word is keyed state; within a micro-batch a word's
+    occurrences are counted in ``(order, pos)`` order, so the result equals the
+    batch job when micro-batches arrive in line order."""
+
+    def fold(key, frames, state):
+        count = state.get[0] if state.exists else 0
+        batch = pd.concat(list(frames), ignore_index=True).sort_values(["line_id", "pos"])
+        n = len(batch)
+        state.update((count + n,))
+        yield pd.DataFrame(
+            {
+                "line_id": batch["line_id"].to_numpy(),
+                "pos": batch["pos"].to_numpy(),
+                "word": [key[0]] * n,
+                "count": list(range(count + 1, count + n + 1)),
+            }
+        )
+
+    occurrences = lines.select(
+        F.col(order).cast("long").alias("line_id"), F.posexplode(split_tokens(F.col(text))).alias("pos", "word")
+    ).withColumn("pos", (F.col("pos") + 1).cast("int"))
+    return occurrences.groupBy("word").applyInPandasWithState(
+        fold, RUNNING_WORD_SCHEMA, "count long", "append", GroupStateTimeout.NoTimeout
+    )
+
+
 # --- jump alerts with keyed state --------------------------------------------------------
 
 JUMP_ALERT_SCHEMA = "seq long, sensor_id string, vc int, previous int"
