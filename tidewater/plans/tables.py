@@ -99,14 +99,19 @@ def generated_table_to_sink(spark: SparkSession, data_dir: str, seed: int = 42)
     return spark.table(sink)
 
 
-def generate_sequence(spark: SparkSession, data_dir: str, label: str = "record-") -> DataFrame:
+# Default label before each generated index: "data generated:" in Chinese,
+# ending in a full-width colon.
+SEQUENCE_LABEL = "数据生成："
+
+
+def generate_sequence(spark: SparkSession, data_dir: str, label: str = SEQUENCE_LABEL) -> DataFrame:
     """One record per index 0..N-1, N the row count of readings: ``idx`` and the
     label followed by the index."""
     n = readings(spark, data_dir).count()
     return spark.range(n).select(F.col("id").alias("idx"), F.concat(F.lit(label), F.col("id").cast("string")).alias("message"))
 
 
-def sequence_stream(spark: SparkSession, n: int, rows_per_second: int = 1, label: str = "record-") -> DataFrame:
+def sequence_stream(spark: SparkSession, n: int, rows_per_second: int = 1, label: str = SEQUENCE_LABEL) -> DataFrame:
     """The same records as a rate-limited stream; it emits indexes below ``n``
     only, and the caller stops it once index n-1 has arrived."""
     stream = spark.readStream.format("rate").option("rowsPerSecond", rows_per_second).load()

@@ -11,7 +11,7 @@ CREATE_TABLE_SQL = "SELECT seq, sensor_id, ts, vc FROM readings"
 READ_TEXT_FILES_SQL = "SELECT value FROM word_lines"
 
 GENERATE_SEQUENCE_SQL = """
-SELECT range AS idx, 'record-' || CAST(range AS VARCHAR) AS message FROM range((SELECT count(*) FROM readings))
+SELECT range AS idx, '数据生成：' || CAST(range AS VARCHAR) AS message FROM range((SELECT count(*) FROM readings))
 """
 
 # A line is good when, after dropping trailing empty fields, it has at least
