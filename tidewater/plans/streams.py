@@ -60,10 +60,7 @@ def window_top_n_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two most frequent levels per sliding window, emitted as windows close."""
     out, ckpt = _folders(spark, "window_top_n_stream")
     jobs.run_window_top_n(load_stream(spark, data_dir, "readings"), out, ckpt)
-    try:
-        return spark.read.parquet(out).drop("batch_id")
-    except Exception:
-        return spark.createDataFrame([], "window_start timestamp, window_end timestamp, rank int, vc int, count bigint")
+    return jobs.read_window_top_n(spark, out)
 
 
 def late_rows_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ where it left off; ``read_*`` functions give what a reader of the sink sees.
 from __future__ import annotations
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -188,6 +189,17 @@ def top_n_of_closed_windows(counts: DataFrame, n: int = 2) -> DataFrame:
     return ranked.select("window_start", "window_end", "rank", "vc", "count")
 
 
+TOP_N_SCHEMA = "window_start timestamp, window_end timestamp, rank int, vc int, count bigint, batch_id bigint"
+
+
+def read_window_top_n(spark: SparkSession, out_path: str) -> DataFrame:
+    """The ranked rows written by ``run_window_top_n`` (none before any window closed)."""
+    try:
+        return spark.read.schema(TOP_N_SCHEMA).parquet(out_path).drop("batch_id")
+    except AnalysisException:
+        return spark.createDataFrame([], TOP_N_SCHEMA).drop("batch_id")
+
+
 def run_window_top_n(readings: DataFrame, out_path: str, checkpoint: str, n: int = 2, available_now: bool = True):
     counts = window_value_counts_query(readings)
     return run_batches(counts, lambda b, i: write_batch(top_n_of_closed_windows(b, n), i, out_path), checkpoint, "append", available_now)
@@ -208,8 +220,10 @@ def run_late_rows(
         spark = batch.sparkSession
         marks_path = f"{out_path}/marks"
         try:
-            earlier = spark.read.parquet(marks_path).where(F.col("batch_id") < batch_id).agg(F.max("high")).first()[0]
-        except Exception:
+            marks = spark.read.schema("high long, batch_id long").parquet(marks_path)
+            earlier = marks.where(F.col("batch_id") < batch_id).agg(F.max("high")).first()[0]
+        except AnalysisException:
+            # No batch has recorded a mark yet.
             earlier = None
         start = F.col("ts") - F.pmod(F.col("ts"), F.lit(window_ms))
         judged = batch.withColumn("window_start_ms", start)
@@ -237,5 +251,5 @@ def read_late_rows(spark: SparkSession, out_path: str) -> DataFrame:
     """The late rows recorded by ``run_late_rows`` (none when no batch had any)."""
     try:
         return spark.read.schema(LATE_ROW_SCHEMA).parquet(f"{out_path}/late").drop("batch_id")
-    except Exception:
+    except AnalysisException:
         return spark.createDataFrame([], LATE_ROW_SCHEMA).drop("batch_id")
