@@ -86,3 +86,36 @@ def test_keyed_process_counts_and_silence_timers(spark, small_dir):
         if ts + 5000 <= final_watermark:
             assert timers.get(key) == ts + 5000
     assert out.where(F.col("kind") == "timer").count() == len(timers)
+
+
+def test_ingest_good_plus_rejects_is_the_input(spark, odd_dir):
+    import tempfile
+
+    from tidewater.sources.lines import parse_readings, write_ingested
+    from tidewater.sources.tables import load
+
+    lines = load(spark, odd_dir, "sensor_lines")
+    good, rejects = write_ingested(parse_readings(lines), tempfile.mkdtemp(prefix="ingest-") + "/out")
+    good_ids = [r.line_id for r in spark.read.parquet(good).select("line_id").collect()]
+    rejected = {r.line_id: r.raw for r in spark.read.parquet(rejects).select("line_id", "raw").collect()}
+    inputs = {r["line_id"]: r["value"] for r in _table(odd_dir, "sensor_lines")}
+    assert len(good_ids) + len(rejected) == len(inputs)
+    assert set(good_ids) | set(rejected) == set(inputs) and not set(good_ids) & set(rejected)
+    assert all(inputs[k] == v for k, v in rejected.items())
+
+
+def test_window_join_brute_force(spark):
+    import random
+
+    from tidewater.operators import joins
+
+    rnd = random.Random(5)
+    lrows = [(i, rnd.choice(["a", "b", None, " a"]), rnd.randint(-12, 30)) for i in range(150)]
+    rrows = [(i, rnd.choice(["a", "b", None]), rnd.randint(-12, 30), rnd.choice([None, i])) for i in range(150)]
+    left = spark.createDataFrame(lrows, "seq long, key string, sec int")
+    right = spark.createDataFrame(rrows, "seq long, key string, sec int, payload int")
+    want = Counter(
+        (l[0], r[0], r[3]) for l in lrows for r in rrows if l[1] is not None and l[1] == r[1] and l[2] // 5 == r[2] // 5
+    )
+    got = Counter((r.left_seq, r.right_seq, r.payload) for r in joins.window_join(left, right).collect())
+    assert got == want
