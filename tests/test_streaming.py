@@ -319,3 +319,16 @@ def test_running_word_count_stream_equals_batch(spark):
     got = spark.read.parquet(out).collect()
     want = words.running_word_count(spark.createDataFrame(lines, schema)).collect()
     assert as_multiset(got) == as_multiset(want)
+
+
+def test_running_histogram_accepts_streams(spark):
+    rows = _random_readings(90, seed=4)
+    root = tempfile.mkdtemp(prefix="hist-")
+    src, out, ckpt = f"{root}/in", f"{root}/out", f"{root}/ckpt"
+    _deliver(spark, rows[:40], src, 2)
+    run_to_files(running.running_histogram(_stream(spark, src)), out, ckpt)
+    _deliver(spark, rows[40:], src, 2)
+    run_to_files(running.running_histogram(_stream(spark, src)), out, ckpt)
+    got = spark.read.parquet(out).collect()
+    want = running.running_histogram(readings_df(spark, rows)).collect()
+    assert as_multiset(got) == as_multiset(want)

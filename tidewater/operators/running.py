@@ -401,6 +401,10 @@ def running_histogram(df, key="sensor_id", order="seq", value="vc", rows_per_blo
     key's earlier blocks; those carried counts come from a fold over per-block
     value counts, one group per key holding at most blocks times distinct values.
     """
+    if df.isStreaming:
+        from tidewater.streaming.running import running_histogram_query
+
+        return running_histogram_query(df, key, order, value)
     # The folds are nested so that Spark ships them with the job rather than
     # importing this module on the workers.
     def _histogram_fold(table):
