@@ -332,3 +332,17 @@ def test_running_histogram_accepts_streams(spark):
     got = spark.read.parquet(out).collect()
     want = running.running_histogram(readings_df(spark, rows)).collect()
     assert as_multiset(got) == as_multiset(want)
+
+
+def test_previous_with_ttl_accepts_streams(spark):
+    rows = _random_readings(90, seed=8)
+    rows = [(seq, k, ts, vc, seq // 4) for seq, k, ts, vc in rows]
+    root = tempfile.mkdtemp(prefix="ttl-")
+    src, out, ckpt = f"{root}/in", f"{root}/out", f"{root}/ckpt"
+    _deliver(spark, rows[:50], src, 2)
+    run_to_files(running.previous_with_ttl(_stream(spark, src)), out, ckpt)
+    _deliver(spark, rows[50:], src, 2)
+    run_to_files(running.previous_with_ttl(_stream(spark, src)), out, ckpt)
+    got = spark.read.parquet(out).collect()
+    want = running.previous_with_ttl(readings_df(spark, rows)).collect()
+    assert as_multiset(got) == as_multiset(want)

@@ -321,6 +321,10 @@ def previous_with_ttl(df, key="sensor_id", order="seq", value="vc", time="pt", t
     """Per key, each row with the previous row's ``value``; the previous is
     forgotten (null) when ``time`` has advanced by ``ttl_seconds`` or more since
     it was written.  Every row writes, including rows with a null value."""
+    if df.isStreaming:
+        from tidewater.streaming.running import previous_with_ttl_query
+
+        return previous_with_ttl_query(df, key, order, value, time, ttl_seconds)
     prev = F.struct(F.col(value).alias("v"), F.col(time).alias("t"))
     out = run_folds(df, [key], [order], [fold_previous_row("_prev", prev, order)], rows_per_block)
     alive = (F.unix_micros(F.col(time)) - F.unix_micros(F.col("_prev.t"))) < F.lit(ttl_seconds * 1_000_000)
