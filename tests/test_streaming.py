@@ -346,3 +346,20 @@ def test_previous_with_ttl_accepts_streams(spark):
     got = spark.read.parquet(out).collect()
     want = running.previous_with_ttl(readings_df(spark, rows)).collect()
     assert as_multiset(got) == as_multiset(want)
+
+
+def test_window_top_n_accepts_streams(spark):
+    from tidewater.operators import windows
+
+    # Levels and event times (seconds from a 2026 instant) chosen so each window has a clear top two.
+    base = 1_777_852_800_000
+    rows = [(i, "k", base + 1000 * t, v) for i, (t, v) in enumerate([(1, 1), (1, 1), (2, 2), (3, 3), (3, 3), (3, 3), (40, 9)])]
+    root = tempfile.mkdtemp(prefix="topn-")
+    src, out, ckpt = f"{root}/in", f"{root}/out", f"{root}/ckpt"
+    _deliver(spark, rows, src, 3)
+    ranked = windows.window_top_n(_stream(spark, src))
+    assert ranked.isStreaming and ranked.columns == ["window_start", "window_end", "rank", "vc", "count"]
+    run_to_files(ranked, out, ckpt)
+    got = sorted((r.window_start, r.rank, r.vc, r["count"]) for r in spark.read.parquet(out).collect())
+    batch = sorted((r.window_start, r.rank, r.vc, r["count"]) for r in windows.window_top_n(readings_df(spark, rows)).collect())
+    assert got and set(got) <= set(batch)

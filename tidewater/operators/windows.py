@@ -151,7 +151,30 @@ def window_top_n(
     Counting is a partial aggregation on ``(window, value)``; the ranking runs
     per window on those counts and Spark limits each window group to ``n`` rows
     before the final sort.
+
+    On a stream the watermark moves between micro-batches; a second stateful
+    aggregation keeps the ``n`` best of each window and emits them once the
+    window closes.
     """
+    if df.isStreaming:
+        kept = _watermarked(df, time, delay_ms).where(F.col(value).isNotNull())
+        counts = kept.groupBy(F.window("_et", f"{size_ms} milliseconds", f"{slide_ms} milliseconds").alias("_w"), value).agg(
+            F.count(F.lit(1)).alias("count")
+        )
+        best = counts.groupBy("_w").agg(
+            F.slice(F.array_sort(F.collect_list(F.struct((-F.col("count")).alias("nc"), F.col(value).alias("v")))), 1, n).alias("_top")
+        )
+        return best.select(
+            F.col("_w.start").alias("window_start"),
+            F.col("_w.end").alias("window_end"),
+            F.posexplode("_top").alias("_p", "_t"),
+        ).select(
+            "window_start",
+            "window_end",
+            (F.col("_p") + 1).cast("int").alias("rank"),
+            F.col("_t.v").alias(value),
+            (-F.col("_t.nc")).alias("count"),
+        )
     # Rows with a null value still advance the watermark, so they are dropped
     # only after lateness has been decided.
     exploded = sliding_windows_not_late(df, time, order, size_ms, slide_ms, delay_ms, rows_per_block).where(

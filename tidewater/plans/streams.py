@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.operators import windows
 from tidewater.session import prepare, scratch_dir
 from tidewater.sinks import files as file_sinks
 from tidewater.sinks import jdbc
@@ -59,8 +60,8 @@ def window_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def window_top_n_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two most frequent levels per sliding window, emitted as windows close."""
     out, ckpt = _folders(spark, "window_top_n_stream")
-    jobs.run_window_top_n(load_stream(spark, data_dir, "readings"), out, ckpt)
-    return jobs.read_window_top_n(spark, out)
+    run_to_files(windows.window_top_n(load_stream(spark, data_dir, "readings")), out, ckpt)
+    return spark.read.parquet(out)
 
 
 def late_rows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
