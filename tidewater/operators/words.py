@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tidewater.functions.text import split_tokens
 from tidewater.operators.running import running_count
 
-# Lines per block for running word counts: a line may hold thousands of tokens,
-# so blocks are counted in fewer lines than the default row block.
-LINES_PER_BLOCK = 1 << 16
+# Token occurrences per block for running word counts.  Blocks are ranges of
+# line ids, so a line's tokens always share a block; a line may hold thousands
+# of tokens, so blocks are smaller than the default row block.
+TOKENS_PER_BLOCK = 1 << 16
 
 
 def token_occurrences(lines: DataFrame, text: str = "value", order: str = "line_id") -> DataFrame:
@@ -29,12 +30,11 @@ def word_count(lines: DataFrame, text: str = "value") -> DataFrame:
 
 
 def running_word_count(
-    lines: DataFrame, text: str = "value", order: str = "line_id", rows_per_block: int = LINES_PER_BLOCK
+    lines: DataFrame, text: str = "value", order: str = "line_id", rows_per_block: int = TOKENS_PER_BLOCK
 ) -> DataFrame:
     """For each token occurrence in ``(order, pos)`` order, the number of
     occurrences of the same word so far.  Runs on the blocked scan, so a very
     frequent word is counted in parallel over blocks of lines."""
     occ = token_occurrences(lines, text, order)
-    # Blocks are sized on the line order column, whose values repeat once per token.
     counted = running_count(occ, ["word"], [order, "pos"], "count", rows_per_block)
     return counted.select(order, "pos", "word", F.col("count").cast("long").alias("count"))
