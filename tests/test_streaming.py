@@ -363,3 +363,28 @@ def test_window_top_n_accepts_streams(spark):
     got = sorted((r.window_start, r.rank, r.vc, r["count"]) for r in spark.read.parquet(out).collect())
     batch = sorted((r.window_start, r.rank, r.vc, r["count"]) for r in windows.window_top_n(readings_df(spark, rows)).collect())
     assert got and set(got) <= set(batch)
+
+
+def test_sequence_stream_emits_each_index_once(spark):
+    import time
+
+    from tidewater.plans.tables import SEQUENCE_LABEL, sequence_stream
+
+    root = tempfile.mkdtemp(prefix="seq-")
+    out, ckpt = f"{root}/out", f"{root}/ckpt"
+    query = run_to_files(sequence_stream(spark, 20, rows_per_second=40), out, ckpt, available_now=False, processing_time="1 second")
+    try:
+        deadline = time.time() + 60
+        while time.time() < deadline:
+            time.sleep(1)
+            try:
+                if spark.read.parquet(out).count() >= 20:
+                    break
+            except Exception:
+                pass
+        time.sleep(2)
+    finally:
+        query.stop()
+    rows = spark.read.parquet(out).collect()
+    assert sorted(r.idx for r in rows) == list(range(20))
+    assert all(r.message == f"{SEQUENCE_LABEL}{r.idx}" for r in rows)
