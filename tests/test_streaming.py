@@ -388,3 +388,15 @@ def test_sequence_stream_emits_each_index_once(spark):
     rows = spark.read.parquet(out).collect()
     assert sorted(r.idx for r in rows) == list(range(20))
     assert all(r.message == f"{SEQUENCE_LABEL}{r.idx}" for r in rows)
+
+
+def test_preview_stream_prints_each_batch_capped(spark, capsys):
+    from tidewater.sinks.console import preview_stream
+
+    root = tempfile.mkdtemp(prefix="preview-")
+    _deliver(spark, [(i, "a", i, i) for i in range(30)], f"{root}/in", 2)
+    stream = _stream(spark, f"{root}/in").select("seq")
+    preview_stream(stream, f"{root}/ckpt", label="lvl", n=3, available_now=True)
+    printed = [line for line in capsys.readouterr().out.split("\n") if line.startswith("lvl ")]
+    assert len(printed) == 6
+    assert {line.split(">")[0] for line in printed} == {"lvl 0", "lvl 1"}
