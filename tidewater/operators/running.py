@@ -41,9 +41,11 @@ class Fold:
     prefix: Callable[[str, WindowSpec], Column]
     combine: Callable[[Column, Column], Column]
     needs_lag: bool = False
-    # With ``block`` None, a block's summary is the running value at its last
-    # row, read from the window output, which is already partitioned and
-    # sorted by (key, block, order): no second scan, shuffle or sort.
+    # With ``block`` None, a block's summary is read at the block's last row of
+    # the window output, which is already partitioned and sorted by
+    # (key, block, order): no second scan, shuffle or sort.  It is the running
+    # value itself, or ``summary_local`` (another window column) when given.
+    summary_local: Callable[[BlockedScan], Column] | None = None
 
 
 def run_folds(
@@ -55,7 +57,11 @@ def run_folds(
 ) -> DataFrame:
     """Add one column per fold, named ``fold.name``, holding the running value."""
     scan = BlockedScan(df, keys, order, rows_per_block)
-    local = scan.df.select("*", *[f.local(scan).alias(f"_l_{f.name}") for f in folds])
+    local = scan.df.select(
+        "*",
+        *[f.local(scan).alias(f"_l_{f.name}") for f in folds],
+        *[f.summary_local(scan).alias(f"_s_{f.name}") for f in folds if f.summary_local is not None],
+    )
     if scan.single:
         # One block: the local values are final; combine each with an empty carry.
         out = local.select(
@@ -65,7 +71,7 @@ def run_folds(
                 for f in folds
             ],
         )
-        return scan.finish(out.drop(*[f"_l_{f.name}" for f in folds]))
+        return scan.finish(out.drop(*[f"_l_{f.name}" for f in folds], *[f"_s_{f.name}" for f in folds]))
     order_key = F.struct(*[F.col(c) for c in order]) if len(order) > 1 else F.col(order[0])
     from_source = [f for f in folds if f.block is not None]
     from_local = [f for f in folds if f.block is None]
@@ -73,7 +79,11 @@ def run_folds(
     if from_source:
         summary = scan.summary(*[f.block(scan).alias(f"_b_{f.name}") for f in from_source])
     if from_local:
-        last = local.groupBy(KEY, BLOCK).agg(*[F.max_by(f"_l_{f.name}", order_key).alias(f"_b_{f.name}") for f in from_local])
+        aggs = [
+            F.max_by(f"_s_{f.name}" if f.summary_local is not None else f"_l_{f.name}", order_key).alias(f"_b_{f.name}")
+            for f in from_local
+        ]
+        last = local.groupBy(KEY, BLOCK).agg(*aggs)
         summary = last if summary is None else summary.join(last, [KEY, BLOCK])
     prefix = {}
     for f in folds:
@@ -84,7 +94,7 @@ def run_folds(
     out = joined.select(
         "*", *[f.combine(F.col(f"_c_{f.name}"), F.col(f"_l_{f.name}")).alias(f.name) for f in folds]
     )
-    temp = [c for f in folds for c in (f"_l_{f.name}", f"_c_{f.name}")]
+    temp = [c for f in folds for c in (f"_l_{f.name}", f"_c_{f.name}", f"_s_{f.name}")]
     return scan.finish(out.drop(*temp))
 
 
@@ -164,10 +174,11 @@ def fold_previous_row(name: str, value: Column, order_col: str) -> Fold:
     return Fold(
         name,
         local=lambda s: F.lag(value).over(s.ordered),
-        block=lambda s: F.max_by(value, F.col(order_col)),
+        block=None,
         prefix=lambda b, w: F.lag(b).over(w),
         combine=lambda c, l: F.coalesce(l, c),
         needs_lag=True,
+        summary_local=lambda s: F.last(value).over(s.upto),
     )
 
 
