@@ -46,3 +46,16 @@ def test_blocked_scans_match_folds(spark, rows, rows_per_block, seq_step):
         running_high = r[2] if running_high is None else max(running_high, r[2])
     positions = {r.seq: r.pos for r in global_position(df, "seq", "pos", rows_per_block=rows_per_block).collect()}
     assert [positions[r[0]] for r in data] == list(range(1, len(data) + 1))
+
+
+def test_known_bounds_skip_sizing_and_clamp(spark):
+    from tidewater.operators.scan import BLOCK, BlockedScan
+
+    df = readings_df(spark, [(i, "1", i, i) for i in range(0, 100)])
+    scan = BlockedScan(df, [], ["seq"], rows_per_block=10, bounds=(20, 79, 60))
+    blocks = {r.seq: r[BLOCK] for r in scan.df.select("seq", BLOCK).collect()}
+    assert scan.n_blocks == 6 and blocks[0] == 0 and blocks[99] == 5 and blocks[20] == 0 and blocks[79] == 5
+    sized = running.run_folds(df, ["sensor_id"], ["seq"], [running.fold_sum("s", df.vc.cast("long"))], 10)
+    given = running.run_folds(df, ["sensor_id"], ["seq"], [running.fold_sum("s", df.vc.cast("long"))], 10, (20, 79, 60))
+    totals = {r.seq: r.s for r in given.collect()}
+    assert {r.seq: r.s for r in sized.collect()} == totals == {i: i * (i + 1) // 2 for i in range(100)}

@@ -54,9 +54,12 @@ def run_folds(
     order: Sequence[str],
     folds: Sequence[Fold],
     rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+    bounds: tuple[int, int, int] | None = None,
 ) -> DataFrame:
-    """Add one column per fold, named ``fold.name``, holding the running value."""
-    scan = BlockedScan(df, keys, order, rows_per_block)
+    """Add one column per fold, named ``fold.name``, holding the running value.
+    ``bounds`` (min, max, count of the first order column), when known, saves
+    the sizing job."""
+    scan = BlockedScan(df, keys, order, rows_per_block, bounds)
     local = scan.df.select(
         "*",
         *[f.local(scan).alias(f"_l_{f.name}") for f in folds],

@@ -52,15 +52,22 @@ MAX_BLOCKS = 100_000
 BROADCAST_CARRY_ROWS = 200_000
 
 
-def block_width(df: DataFrame, order_col: str, rows_per_block: int) -> tuple[int, int, int, int]:
+def block_width(
+    df: DataFrame, order_col: str, rows_per_block: int, bounds: tuple[int, int, int] | None = None
+) -> tuple[int, int, int, int]:
     """Return ``(low, width, n_blocks, count)`` for cutting ``order_col`` into ranges.
 
     One aggregate over the order column (min, max, count) sizes the ranges so
     that each holds about ``rows_per_block`` rows when the order values are
-    spread evenly, as arrival positions are.
+    spread evenly, as arrival positions are.  Callers that already know
+    ``(min, max, count)`` pass them as ``bounds`` and skip that job; values
+    outside the bounds still land in a valid (first or last) range.
     """
-    row = df.agg(F.min(order_col), F.max(order_col), F.count(F.lit(1))).first()
-    low, high, count = row[0], row[1], row[2]
+    if bounds is None:
+        row = df.agg(F.min(order_col), F.max(order_col), F.count(F.lit(1))).first()
+        low, high, count = row[0], row[1], row[2]
+    else:
+        low, high, count = bounds
     if not count or low is None:
         return 0, 1, 1, 0
     n_blocks = min(MAX_BLOCKS, max(1, -(-count // rows_per_block)))
@@ -83,13 +90,15 @@ class BlockedScan:
         keys: Sequence[str],
         order: Sequence[str],
         rows_per_block: int = DEFAULT_ROWS_PER_BLOCK,
+        bounds: tuple[int, int, int] | None = None,
     ):
         self.keys = list(keys)
         self.order = list(order)
-        low, width, self.n_blocks, count = block_width(df, self.order[0], rows_per_block)
+        low, width, self.n_blocks, count = block_width(df, self.order[0], rows_per_block, bounds)
         key = F.struct(*[F.col(k) for k in self.keys]) if self.keys else F.struct(F.lit(0).alias("all"))
         keyed = df.withColumn(KEY, key)
-        ranges = F.expr(f"({self.order[0]} - {low}) div {width}").cast("long")
+        last_block = self.n_blocks - 1
+        ranges = F.least(F.greatest(F.expr(f"({self.order[0]} - {low}) div {width}"), F.lit(0)), F.lit(last_block)).cast("long")
         if self.keys and self.n_blocks > 1:
             # Only hot keys are cut into ranges; a key with no more rows than a
             # block keeps them all in block 0 and needs no carry.  There are at
