@@ -1,0 +1,41 @@
+"""Token ids of whole texts from a growing table of already encoded words."""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Callable
+
+# Words remembered before the table starts anew, which bounds a worker's memory.
+MAX_WORDS = 400_000
+
+_SPACE_AFTER_SPACE = re.compile(r"\s ")
+_LONE_SPACE = re.compile(r"(?<!\s) (?=\S)")
+
+
+class TokenTable:
+    """Encodes texts word by word, asking ``encode`` only for words not seen yet.
+
+    ``encode`` turns a list of strings into their ids as little-endian unsigned
+    32-bit integers.  Byte-level tokenizers that split a text before a single
+    space give the same ids for a text as for its words taken one by one, each
+    with the space before it; longer runs of white space stay inside one word.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], list[bytes]]):
+        self._encode = encode
+        self._first: dict[str, bytes] = {}
+        self._spaced: dict[str, bytes] = {}
+
+    def _learn(self, table: dict[str, bytes], words: set[str], before: str) -> None:
+        if len(table) + len(words) > MAX_WORDS:
+            table.clear()
+        new = [w for w in words if w not in table]
+        table.update(zip(new, self._encode([before + w for w in new]), strict=True))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        split = [_LONE_SPACE.split(t) if _SPACE_AFTER_SPACE.search(t) else t.split(" ") for t in texts]
+        firsts = [words.pop(0) for words in split]
+        self._learn(self._first, set(firsts), "")
+        self._learn(self._spaced, set().union(*split), " ")
+        of = self._spaced.__getitem__
+        return [self._first[first] + b"".join(map(of, words)) for first, words in zip(firsts, split, strict=True)]
