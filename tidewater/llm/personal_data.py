@@ -161,9 +161,13 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def _count(kind: str) -> Column:
+    return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("bigint")
+
+
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data of the whole ``documents`` table: counts per kind, all spans, and a digest of the base kinds' spans."""
     found = find_personal_data(load(spark, data_dir, "documents"))
-    counts = [F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("bigint").alias(f"n_{kind}") for kind in BASE_KINDS]
+    counts = [_count(kind).alias(f"n_{kind}") for kind in BASE_KINDS]
     base = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))
     return found.select("doc_id", *counts, F.sha2(F.encode(_listed(base), "UTF-8"), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
