@@ -59,7 +59,7 @@ WORDS_PER_CHANGE = 20
 FINDINGS = "array<struct<license: string, start: int, end: int, saved_bytes: int, missing: array<string>, added: array<string>>>"
 _SIGNAL = re.compile(r"licen[sc]|rights\s+reserved|permission|redistribution|public\s+domain|general\s+public", re.I)
 _WORD = re.compile(r"[^\W_]+")
-_WORDS_BEFORE = 12
+_WORDS_BEFORE = 20
 _SLICE_BYTES = 16_000_000
 
 
@@ -90,16 +90,19 @@ class LicenseScanner:
                 break
         return before + after
 
-    def _best(self, block: list[re.Match]) -> dict | None:
+    def _best(self, block: list[re.Match], signal: int) -> dict | None:
+        """The notice around ``signal`` whose wording saves most."""
         words = [w[0].lower() for w in block]
         content = " ".join(words).encode()
         plain = len(self._plain.compress(content))
         ranked = sorted(((plain - len(packer.compress(content)), name, known) for name, known, packer in self._known), key=lambda r: (-r[0], -len(r[2]), r[1]))
         for saved, name, known in ranked:
-            found = self._differences(known, words) if saved > 0 else None
+            found = self._differences(known, words)
             if found:
                 first, last, missing, added = found
-                return {"license": name, "start": block[first].start(), "end": block[last].end(), "saved_bytes": saved, "missing": missing, "added": added}
+                start, end = block[first].start(), block[last].end()
+                if start <= signal < end:
+                    return {"license": name, "start": start, "end": end, "saved_bytes": saved, "missing": missing, "added": added}
         return None
 
     @staticmethod
@@ -121,7 +124,7 @@ class LicenseScanner:
         text, found, done = text or "", [], 0
         signal = _SIGNAL.search(text)
         while signal:
-            best = self._best(self._block(text, signal.start(), done))
+            best = self._best(self._block(text, signal.start(), done), signal.start())
             if best:
                 found.append(best)
             done = max(signal.end(), best["end"] if best else 0)
