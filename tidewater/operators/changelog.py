@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 from tidewater.operators.running import Fold, fold_count, fold_sum, run_folds
 from tidewater.operators.scan import GLOBAL_ROWS_PER_BLOCK, add_nullable
 
-# Exact decimal sums: the result does not depend on the order in which partial
-# sums are merged, so every rerun and every split gives the same bits.
-EXACT = "decimal(38,12)"
-
 
 def _product(score: str, weight: str) -> Column:
-    return F.col(score).cast(EXACT) * F.col(weight).cast(EXACT)
+    """Exact products: their sum does not depend on the order in which partial
+    sums are merged.  These types multiply to ``decimal(38,12)``; wider ones
+    would lose decimals."""
+    return F.col(score).cast("decimal(27,12)") * F.col(weight).cast("decimal(10,0)")
 
 
 def _ratio(num: Column, den: Column) -> Column:

@@ -87,12 +87,12 @@ def threshold_alerts(df: DataFrame, value: str = "vc", limit: int = 10, flag: st
 def write_main_and_warnings(flagged: DataFrame, path: str, flag: str = "warn", fmt: str = "parquet") -> tuple[str, str]:
     """Write the main output and the warnings in one pass.
 
-    Rows land in ``<path>/<flag>=true`` or ``<path>/<flag>=false``; the whole
-    folder is the main output and the ``true`` folder is the warning output.
-    Returns both paths.
+    ``<path>/output=main`` holds every row with all its columns, and
+    ``<path>/output=warnings`` those whose ``flag`` is true.  Returns both paths.
     """
-    flagged.write.mode("errorifexists").partitionBy(flag).format(fmt).save(path)
-    return path, f"{path}/{flag}=true"
+    outputs = F.when(F.col(flag), F.array(F.lit("main"), F.lit("warnings"))).otherwise(F.array(F.lit("main")))
+    flagged.withColumn("output", F.explode(outputs)).write.mode("errorifexists").partitionBy("output").format(fmt).save(path)
+    return f"{path}/output=main", f"{path}/output=warnings"
 
 
 def key_by(df: DataFrame, key: Column, name: str = "key", partitions: int | None = None) -> DataFrame:

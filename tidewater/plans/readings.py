@@ -55,15 +55,16 @@ def split_side_output(spark: SparkSession, data_dir: str) -> DataFrame:
     routed = routing.route_side_output(readings(spark, data_dir).select("seq", "vc"), "vc", "route")
     path = scratch_dir(spark, "split_side_output")
     routing.write_routes(routed, path, "route")
-    return spark.read.parquet(path).select("seq", "vc", "route")
+    return spark.read.schema("seq bigint, vc int, route string").parquet(path)
 
 
 def threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading to the main output, and a warning for each level above 10."""
-    flagged = routing.threshold_alerts(readings(spark, data_dir).select("seq", "sensor_id", "vc"), "vc", 10, "warn")
+    flagged = routing.threshold_alerts(readings(spark, data_dir), "vc", 10, "warn")
     path = scratch_dir(spark, "threshold_alerts")
-    main, _warnings = routing.write_main_and_warnings(flagged, path, "warn")
-    return spark.read.parquet(main).select("seq", "sensor_id", "vc", F.col("warn").cast("boolean").alias("warn"))
+    routing.write_main_and_warnings(flagged, path, "warn")
+    written = spark.read.schema("seq bigint, sensor_id string, vc int, warn boolean, output string").parquet(path)
+    return written.where("output = 'main'").drop("output")
 
 
 def key_by(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -124,8 +124,10 @@ def ingest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse raw sensor lines; write good readings and rejected lines as two
     tables in one pass; return the good readings."""
     parsed = parse_readings(load(spark, data_dir, "sensor_lines"), "value")
-    good, _rejects = write_ingested(parsed, scratch_dir(spark, "ingest_readings"), "line_id", "value")
-    return spark.read.parquet(good).select("line_id", "id", "ts", "vc")
+    path = scratch_dir(spark, "ingest_readings")
+    write_ingested(parsed, path, "line_id", "value")
+    written = spark.read.schema("line_id bigint, id string, ts bigint, vc int, status string").parquet(path)
+    return written.where("status = 'good'").drop("status")
 
 
 def console_preview(spark: SparkSession, data_dir: str, label: str = "readings") -> DataFrame:

@@ -9,21 +9,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-# Upper bound on one bounded run; a run that has not finished by then is stopped.
-DEFAULT_TIMEOUT_S = 900
 
+def finish(query: StreamingQuery, timeout_s: float | None = None) -> None:
+    """Wait for an ``availableNow`` query to drain its input, however long that takes.
 
-def finish(query: StreamingQuery, timeout_s: int = DEFAULT_TIMEOUT_S) -> None:
-    """Wait for an ``availableNow`` query to drain its input, then stop it.
+    With ``timeout_s`` a query that is not done by then is stopped and a
+    ``TimeoutError`` raised, so a partial result never passes for a whole one.
     Raises the query's own error if it failed."""
     try:
-        query.awaitTermination(timeout_s)
+        drained = query.awaitTermination(timeout_s) if timeout_s else query.awaitTermination() is None
     finally:
         if query.isActive:
             query.stop()
     err = query.exception()
     if err is not None:
         raise err
+    if not drained:
+        raise TimeoutError(f"the stream did not drain its input within {timeout_s} seconds")
 
 
 def run_to_files(
@@ -35,7 +37,7 @@ def run_to_files(
     partition_by: list[str] | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
-    timeout_s: int = DEFAULT_TIMEOUT_S,
+    timeout_s: float | None = None,
 ) -> StreamingQuery:
     """Write a stream to a file sink.  The sink's commit log makes each
     micro-batch appear exactly once to readers of ``path``, across restarts."""
@@ -72,7 +74,7 @@ def run_batches(
     output_mode: str = "append",
     available_now: bool = True,
     processing_time: str | None = None,
-    timeout_s: int = DEFAULT_TIMEOUT_S,
+    timeout_s: float | None = None,
 ) -> StreamingQuery:
     """Run ``handler(batch, batch_id)`` for every micro-batch, with progress checkpointed."""
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(handler)
