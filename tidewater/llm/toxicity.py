@@ -12,11 +12,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import slices
+from tidewater.llm.common import materialize, slices
 from tidewater.sources.tables import load
 
 # Labelled texts that the model learns from, at most about this many of each label.
-TRAINING_ROWS = 2_000
+TRAINING_ROWS = 1_200
 # One document in this many is held out from learning.
 FOLDS = 5
 
@@ -224,13 +224,19 @@ class ToxicityModel:
         return scores
 
 
-def train(texts: list[str | None], labels: list[int], seed: int = 1) -> ToxicityModel | None:
+def _logits(network: Network, x: np.ndarray, here: np.ndarray) -> np.ndarray:
+    cuts = range(0, x.shape[1], _BATCH_WINDOWS)
+    return np.concatenate([network.logits(x[:, i : i + _BATCH_WINDOWS], here[:, i : i + _BATCH_WINDOWS]) for i in cuts])
+
+
+def train(texts: list[str | None], labels: list[int], toxic_share: float | None = None, seed: int = 1) -> ToxicityModel | None:
     """Learn from labelled texts; None unless both labels occur.
 
     Word weights for one half of the texts come from the other half, so the
     network learns how far to trust weights of unseen texts.  A label belongs to
     a whole text, so training uses the window that scores highest: at first by
-    its strongest word weights, later by the network itself.
+    its strongest word weights, later by the network itself.  ``toxic_share`` is
+    the share of toxic texts to expect where it differs from that of ``labels``.
     """
     split = [words_of(t) for t in texts]
     kept = [i for i, s in enumerate(split) if s]
@@ -261,7 +267,7 @@ def train(texts: list[str | None], labels: list[int], seed: int = 1) -> Toxicity
     step = 0
     for epoch in range(EPOCHS):
         if epoch in (0, 6, 10):
-            rank = network.logits(x, here) if epoch else (np.where(here[..., None], x, 0)[..., :2] ** 3).sum(axis=(0, 2))
+            rank = _logits(network, x, here) if epoch else (np.where(here[..., None], x[..., :2], 0) ** 3).sum(axis=(0, 2))
         chosen = np.array([a + int(np.argmax(rank[a : a + n])) for a, n in zip(first, counts, strict=True)])
         size = max(16, min(64, len(y) // 16))
         for _ in range(max(1, 30 * size // len(y))):
@@ -275,6 +281,8 @@ def train(texts: list[str | None], labels: list[int], seed: int = 1) -> Toxicity
                     m += 0.1 * (g - m)
                     v += 0.01 * (g * g - v)
                     network.p[k] -= (0.01 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-6)).astype(np.float32)
+    if toxic_share:
+        network.p["c"] += np.float32(np.log(toxic_share / (1 - toxic_share)) - np.log(y.mean() / (1 - y.mean())))
     return ToxicityModel(inputs, network)
 
 
@@ -285,12 +293,16 @@ def _held_out() -> Column:
 def fit(documents: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     """Train on labelled documents that are not held out, ``TRAINING_ROWS`` of each label at most."""
     known = labels.where(F.col("toxic").isin(0, 1) & ~_held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    known = materialize(known, "known-labels")
+    counts = dict(known.groupBy("toxic").count().collect())  # two rows
+    if len(counts) < 2:
+        return None
     order = F.xxhash64("doc_id")
     some = [known.where(F.col("toxic") == label).orderBy(order, "doc_id").limit(TRAINING_ROWS) for label in (0, 1)]
     chosen = F.broadcast(some[0].union(some[1]))  # at most twice TRAINING_ROWS ids
     rows = documents.select("doc_id", "text").join(chosen, "doc_id").collect()
     rows.sort(key=lambda r: (r.doc_id, r.text or ""))
-    return train([r.text for r in rows], [r.toxic for r in rows])
+    return train([r.text for r in rows], [r.toxic for r in rows], counts[1] / (counts[0] + counts[1]))
 
 
 def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
