@@ -53,8 +53,11 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
     recipes = materialize(cut.select("doc_id", "n_chars", recipe.alias("recipe"), F.sha2(F.encode("clean", "UTF-8"), 256).alias("text_sha256")), "recipes")
     best = F.max(F.struct("n_chars", F.bitwise_not("doc_id").alias("doc")))
     groups = recipes.groupBy("recipe").agg(F.count("*").alias("group_size"), F.bitwise_not(best["doc"]).alias("keep_id"))
-    return recipes.join(groups, "recipe").select(
-        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
+    # Written first: Spark can then split the join where one text has very many copies.
+    groups = materialize(groups.where("group_size > 1"), "copied-recipes")
+    keep_id = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
+    return recipes.join(groups, "recipe", "left").select(
+        "doc_id", keep_id.alias("keep_id"), F.coalesce("group_size", F.lit(1)).cast("bigint").alias("group_size"), F.col("doc_id").eqNullSafe(keep_id).alias("kept"), "text_sha256"
     )
 
 
