@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import as_multiset, readings_df
 from tidewater.operators import running, words
+from tidewater.operators.dedupe import keep_first_arrival
 from tidewater.sinks import files as file_sinks
 from tidewater.sources import topics
 from tidewater.sources.tables import SCHEMAS
@@ -173,7 +174,7 @@ def test_read_topic_matches_python_decoding(spark, data_root):
 
 
 def test_running_stream_equals_batch_operators(spark):
-    from tidewater.streaming.running import project_running, running_readings_query
+    from tidewater.streaming.running import running_readings_query
 
     rows = _random_readings(260, seed=5)
     root = tempfile.mkdtemp(prefix="running-")
@@ -184,21 +185,18 @@ def test_running_stream_equals_batch_operators(spark):
     run_to_files(running_readings_query(_stream(spark, src)), out, ckpt)
     values = spark.read.parquet(out)
     batch = readings_df(spark, rows)
-    pairs = {
-        "sum": running.running_sum(batch),
-        "min": running.running_min(batch),
-        "max": running.running_max(batch),
-        "min_by": running.running_min_by(batch),
-        "max_by": running.running_max_by(batch),
-        "reduce": running.running_reduce(batch),
-        "total": running.running_total(batch),
-        "top_k": running.running_top_k(batch),
-    }
-    for kind, want in pairs.items():
-        assert as_multiset(project_running(values, kind).collect()) == as_multiset(want.collect()), kind
-    got_avg = {r.seq: r.avg for r in project_running(values, "average").collect()}
-    for r in running.running_average(batch).collect():
-        assert (got_avg[r.seq] is None and r.avg is None) or abs(got_avg[r.seq] - r.avg) < 1e-9
+    keys = ["seq", "sensor_id"]
+    pairs = [
+        (["first_ts", "vc_sum"], running.running_sum(batch)),
+        (["first_ts", "vc_min"], running.running_min(batch)),
+        (["first_ts", "vc_max"], running.running_max(batch)),
+        (["min_seq", "min_ts", "vc_min"], running.running_min_by(batch)),
+        (["max_seq", "max_ts", "vc_max"], running.running_max_by(batch)),
+        (["ts_sum", "vc_sum"], running.running_reduce(batch)),
+        (["top"], running.running_top_k(batch)),
+    ]
+    for columns, want in pairs:
+        assert as_multiset(values.select(*keys, *columns).collect()) == as_multiset(want.collect()), columns
 
 
 def test_processing_window_stream_counts(spark):
@@ -283,15 +281,53 @@ def test_running_operators_accept_streams(spark):
         assert as_multiset(spark.read.parquet(out).collect()) == as_multiset(op(batch).collect()), name
 
 
+def test_running_streams_honour_their_arguments(spark):
+    rows = [(seq, k, ts, vc, seq % 7) for seq, k, ts, vc in _random_readings(150, seed=21)]
+    root = tempfile.mkdtemp(prefix="arguments-")
+    src = f"{root}/in"
+    names = {"sensor_id": "site", "seq": "nr", "vc": "level", "pt": "seen"}
+    cases = {
+        "top_k": lambda df: running.running_top_k(df, "site", "nr", "level", k=5),
+        "min_by": lambda df: running.running_min_by(df, "site", "nr", "level", carried=("seen", "extra")),
+        "max_by": lambda df: running.running_max_by(df, "site", "nr", "level", carried=("extra", "seen")),
+        "reduce": lambda df: running.running_reduce(df, "site", "nr", summed=("extra", "level", "nr")),
+        "min": lambda df: running.running_min(df, "site", "nr", "level", first="seen"),
+        "total": lambda df: running.running_total(df, "site", "nr", "level"),
+        "average": lambda df: running.running_average(df, "site", "nr", "level"),
+    }
+
+    def shaped(df):
+        return df.withColumn("extra", F.when(F.col("seq") % 3 > 0, F.col("seq") * 2)).withColumnsRenamed(names).drop("ts")
+
+    for part in (rows[:70], rows[70:]):
+        _deliver(spark, part, src, 2)
+        for name, op in cases.items():
+            run_to_files(op(shaped(_stream(spark, src))), f"{root}/{name}", f"{root}/{name}_ckpt")
+    for name, op in cases.items():
+        want = op(shaped(readings_df(spark, rows)))
+        got = spark.read.parquet(f"{root}/{name}")
+        assert got.columns == want.columns and as_multiset(got.collect()) == as_multiset(want.collect()), name
+
+
+def test_dedupe_stream_keeps_late_first_arrivals(spark):
+    hour = 3_600_000
+    rows = [(i, "a", 10 * hour + i, 1) for i in range(20)] + [(20, "a", 9 * hour, 1), (21, "a", 9 * hour, 1), (22, "a", 10 * hour, 1)]
+    rows = [(*row, 1_777_852_800 + row[0]) for row in rows]  # arrival, one a second
+    root = tempfile.mkdtemp(prefix="late-first-")
+    _deliver(spark, rows, f"{root}/in", 4)
+    run_to_files(keep_first_arrival(_stream(spark, f"{root}/in")), f"{root}/out", f"{root}/ckpt")
+    assert sorted(r.seq for r in spark.read.parquet(f"{root}/out").collect()) == list(range(21))
+
+
 def test_window_counts_and_dedupe_accept_streams(spark):
     from tidewater.operators import windows
-    from tidewater.operators.dedupe import keep_first_arrival
 
     # Event times rise by 1 s per row from a 2026 instant; exact copies of rows
     # 3 and 7 arrive last.
     base = 1_777_852_800_000
     rows = [(i, "a" if i % 2 else "b", base + 1000 * i, i % 5) for i in range(40)]
     rows += [(100, "a", base + 3000, 3), (101, "a", base + 7000, 2)]
+    rows = [(*row, base // 1000 + row[0]) for row in rows]  # arrival, one a second
     root = tempfile.mkdtemp(prefix="winstream-")
     src = f"{root}/in"
     _deliver(spark, rows, src, 4)

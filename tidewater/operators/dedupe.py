@@ -12,7 +12,7 @@ def keep_first_arrival(
     df: DataFrame,
     identity: Sequence[str] = ("sensor_id", "ts", "vc"),
     order: str = "seq",
-    event_time: str = "ts",
+    arrival: str = "pt",
     delay: str = "10 minutes",
 ) -> DataFrame:
     """One row per distinct ``identity`` (nulls equal to nulls): the copy with
@@ -23,15 +23,12 @@ def keep_first_arrival(
     one per identity before the shuffle and a heavily repeated reading never
     piles up in one task.  ``order`` must be unique, so the picked copy is exact.
 
-    On a stream, each reading is kept the first time it arrives and copies are
-    dropped while the reading's event time (epoch milliseconds in
-    ``event_time``) is within ``delay`` of the watermark, which bounds the state.
+    On a stream, each reading is kept the first time it arrives, however old its
+    event time is, and copies that arrive within ``delay`` of it are dropped.
+    The watermark follows the ``arrival`` time, which bounds the state.
     """
     if df.isStreaming:
-        et = F.timestamp_millis(F.col(event_time).cast("long"))
-        return df.withColumn("_dedupe_et", et).withWatermark("_dedupe_et", delay).dropDuplicatesWithinWatermark(
-            list(identity)
-        ).drop("_dedupe_et")
+        return df.withWatermark(arrival, delay).dropDuplicatesWithinWatermark(list(identity))
     rest = [c for c in df.columns if c not in identity and c != order]
     picked = df.groupBy(*identity).agg(
         F.min(order).alias(order), *[F.min_by(F.col(c), F.col(order)).alias(c) for c in rest]

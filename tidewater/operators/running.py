@@ -193,17 +193,24 @@ def fold_previous_row(name: str, value: Column, order_col: str) -> Fold:
 # forms return the same columns.
 
 
-def _streamed(df, kind, key, order, time, value):
-    from tidewater.streaming.running import project_running, running_readings_query
+def _streamed(df, key, order, value, **wanted):
+    from tidewater.streaming.running import running_values
 
-    return project_running(running_readings_query(df, key, order, time, value), kind, key, order, time, value)
+    return running_values(df, key, order, value, **wanted)
+
+
+def _streamed_holder(df, key, order, value, carried, which, name):
+    found = _streamed(df, key, order, value, carried=carried)
+    rest = [F.col(which)["r"][c].alias(c) for c in carried]
+    return found.select(order, key, F.col(which)["o"].alias(f"{name}_{order}"), *rest, F.col(which)["v"].alias(value))
 
 
 def running_sum(df, key="sensor_id", order="seq", value="vc", first="ts", rows_per_block=DEFAULT_ROWS_PER_BLOCK):
     """Per key, after each row: the 64-bit sum of non-null ``value`` so far, with
     ``first`` kept at the key's first row's value."""
     if df.isStreaming:
-        return _streamed(df, "sum", key, order, first, value)
+        found = _streamed(df, key, order, value, first=first, summed=[value])
+        return found.select(order, key, F.col("first").alias(first), F.col("sums")[value].alias(value))
     out = run_folds(
         df,
         [key],
@@ -222,14 +229,16 @@ def _running_extreme(df, key, order, value, first, rows_per_block, fold):
 def running_min(df, key="sensor_id", order="seq", value="vc", first="ts", rows_per_block=DEFAULT_ROWS_PER_BLOCK):
     """Per key, after each row: the smallest non-null ``value`` so far; ``first`` keeps the first row's value."""
     if df.isStreaming:
-        return _streamed(df, "min", key, order, first, value)
+        found = _streamed(df, key, order, value, first=first)
+        return found.select(order, key, F.col("first").alias(first), F.col("low.v").alias(value))
     return _running_extreme(df, key, order, value, first, rows_per_block, fold_min)
 
 
 def running_max(df, key="sensor_id", order="seq", value="vc", first="ts", rows_per_block=DEFAULT_ROWS_PER_BLOCK):
     """Per key, after each row: the largest non-null ``value`` so far; ``first`` keeps the first row's value."""
     if df.isStreaming:
-        return _streamed(df, "max", key, order, first, value)
+        found = _streamed(df, key, order, value, first=first)
+        return found.select(order, key, F.col("first").alias(first), F.col("high.v").alias(value))
     return _running_extreme(df, key, order, value, first, rows_per_block, fold_max)
 
 
@@ -238,7 +247,7 @@ def running_min_by(df, key="sensor_id", order="seq", value="vc", carried=("ts",)
     non-null ``value``, the earliest winning ties.  Returns its order value as
     ``min_<order>`` and its ``carried`` columns and ``value``."""
     if df.isStreaming:
-        return _streamed(df, "min_by", key, order, carried[0], value)
+        return _streamed_holder(df, key, order, value, carried, "low", "min")
     pick = F.when(
         F.col(value).isNotNull(),
         F.struct(F.col(value).alias("v"), F.col(order).alias("o"), *[F.col(c).alias(f"c{i}") for i, c in enumerate(carried)]),
@@ -258,7 +267,7 @@ def running_max_by(df, key="sensor_id", order="seq", value="vc", carried=("ts",)
     non-null ``value``, the earliest winning ties (the order is negated inside
     the comparison).  Returns ``max_<order>``, the ``carried`` columns and ``value``."""
     if df.isStreaming:
-        return _streamed(df, "max_by", key, order, carried[0], value)
+        return _streamed_holder(df, key, order, value, carried, "high", "max")
     pick = F.when(
         F.col(value).isNotNull(),
         F.struct(F.col(value).alias("v"), (-F.col(order)).alias("o"), *[F.col(c).alias(f"c{i}") for i, c in enumerate(carried)]),
@@ -278,7 +287,8 @@ def running_reduce(df, key="sensor_id", order="seq", summed=("ts", "vc"), rows_p
     columns in 64 bits; the first row passes through.  Nulls are skipped, so a
     column is null only while all its values so far are null."""
     if df.isStreaming:
-        return _streamed(df, "reduce", key, order, summed[0], summed[1])
+        found = _streamed(df, key, order, summed[0], summed=summed)
+        return found.select(order, key, *[F.col("sums")[c].alias(f"{c}_sum") for c in summed])
     folds = [fold_sum(f"{c}_sum", F.col(c).cast("long")) for c in summed]
     out = run_folds(df, [key], [order], folds, rows_per_block)
     return out.select(order, key, *[f"{c}_sum" for c in summed])
@@ -287,7 +297,7 @@ def running_reduce(df, key="sensor_id", order="seq", summed=("ts", "vc"), rows_p
 def running_total(df, key="sensor_id", order="seq", value="vc", rows_per_block=DEFAULT_ROWS_PER_BLOCK):
     """Per key, after each row: the key and the 64-bit total of non-null ``value`` so far."""
     if df.isStreaming:
-        return _streamed(df, "total", key, order, "ts", value)
+        return _streamed(df, key, order, value, summed=[value]).select(order, key, F.col("sums")[value].alias("total"))
     out = run_folds(df, [key], [order], [fold_sum("total", F.col(value).cast("long"))], rows_per_block)
     return out.select(order, key, "total")
 
@@ -296,7 +306,8 @@ def running_average(df, key="sensor_id", order="seq", value="vc", rows_per_block
     """Per key, after each row: exact 64-bit sum over count of non-null ``value``
     so far, as a double; null while the count is zero."""
     if df.isStreaming:
-        return _streamed(df, "average", key, order, "ts", value)
+        found = _streamed(df, key, order, value, summed=[value])
+        return found.select(order, key, (F.col("sums")[value].cast("double") / F.nullif("n", F.lit(0))).alias("avg"))
     out = run_folds(
         df,
         [key],
@@ -374,7 +385,7 @@ def running_top_k(df, key="sensor_id", order="seq", value="vc", k=3, rows_per_bl
     """Per key, after each row: the k largest non-null ``value`` so far,
     descending, equal values kept separately; shorter while fewer exist."""
     if df.isStreaming:
-        return _streamed(df, "top_k", key, order, "ts", value)
+        return _streamed(df, key, order, value, k=k).select(order, key, "top")
     scan = BlockedScan(df, [key], [order], rows_per_block)
     local = _chained_top_k(scan.df, value, scan.before, scan.upto, k, "_local_top")
     if scan.single:
