@@ -9,10 +9,13 @@ from tidewater.llm.common import materialize
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Point every larger neighbour of a node at the smallest node around it."""
-    both = edges.union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    lowest = both.groupBy("src").agg(F.min("dst").alias("low")).select("src", F.least("src", "low").alias("low"))
-    return both.join(lowest, "src").where("dst > src").select(F.col("dst").alias("src"), F.col("low").alias("dst")).distinct()
+    """Point every larger neighbour of a node at the smallest node around it; edges run from large to small.
+
+    The smallest nodes are written first, so that the join reads two plain
+    tables and Spark can split a node with very many neighbours among tasks.
+    """
+    lowest = materialize(edges.groupBy("src").agg(F.min("dst").alias("low")), "lowest").withColumnRenamed("src", "dst")
+    return edges.join(lowest, "dst", "left").select("src", F.coalesce("low", "dst").alias("dst")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

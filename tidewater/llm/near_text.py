@@ -110,7 +110,8 @@ def _candidates(lists: DataFrame) -> DataFrame:
     """Distinct pairs ``a < b`` of a document and one that its list names."""
     named = lists.groupBy("run").agg(*[F.min(F.col("doc").bitwiseXOR(F.lit(m))).alias(f"m{i}") for i, m in enumerate(_FLIPS)])
     named = named.select("run", F.array(*[F.col(f"m{i}").bitwiseXOR(F.lit(m)) for i, m in enumerate(_FLIPS)]).alias("named"))
-    named = named.where(F.array_min("named") < F.array_max("named"))
+    # Written first: Spark can then split the join where very many documents share a run.
+    named = materialize(named.where(F.array_min("named") < F.array_max("named")), "named")
     pairs = lists.join(named, "run").select("doc", F.explode("named").alias("other")).where("doc != other")
     return pairs.select(F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b")).distinct()
 
