@@ -8,6 +8,9 @@ from collections.abc import Callable
 # Words remembered before the table starts anew, which bounds a worker's memory.
 MAX_WORDS = 400_000
 
+# Words encoded at a time; a tokenizer's own results are much larger than the ids.
+_WORDS_AT_ONCE = 20_000
+
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
 _LONE_SPACE = re.compile(r"(?<!\s) (?=\S)")
 
@@ -30,7 +33,9 @@ class TokenTable:
         if len(table) + len(words) > MAX_WORDS:
             table.clear()
         new = [w for w in words if w not in table]
-        table.update(zip(new, self._encode([before + w for w in new]), strict=True))
+        for i in range(0, len(new), _WORDS_AT_ONCE):
+            some = new[i : i + _WORDS_AT_ONCE]
+            table.update(zip(some, self._encode([before + w for w in some]), strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [_LONE_SPACE.split(t) if _SPACE_AFTER_SPACE.search(t) else t.split(" ") for t in texts]
