@@ -7,6 +7,7 @@ import re
 
 import pytest
 
+from tidewater.llm import near_text
 from tidewater.llm.near_text import near_duplicates
 
 
@@ -62,3 +63,27 @@ def test_repeated_rows_nulls_and_empty_tables(spark):
     assert near_duplicates(docs.limit(0)).collect() == []
     with pytest.raises(ValueError):
         near_duplicates(docs, percent=70)
+
+
+def edited_copies(seed, copies, length, changes):
+    """Copies of one made-up text, each with its own changed words: some pairs are near enough, most are not."""
+    rnd = random.Random(seed)
+    base = [f"w{i}" for i in range(length)]
+    rows = []
+    for doc_id in range(copies):
+        text = list(base)
+        for at in rnd.sample(range(length), changes):
+            text[at] = f"{rnd.choice('abc')}{at}"
+        rows.append((doc_id, " ".join(text)))
+    return rows
+
+
+@pytest.mark.parametrize("block_rows", [1_000, 40])
+def test_every_pair_of_a_family_of_edited_copies_is_compared(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(near_text, "BLOCK_ROWS", block_rows)
+    rows = edited_copies(3, 150, 300, 11)
+    expected = brute_force(rows, 2)
+    assert 10 < sum(kept for _, _, kept in expected.values()) < 140
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs, words=2).collect()}
+    assert got == expected

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -22,10 +23,16 @@ SKETCH_SIZE = 64
 # 0.8, so pairs are dropped only when it lies five errors below the threshold.
 ESTIMATE_SLACK = 0.25
 
-# Each inverted list names three of its documents to compare the others with:
-# the smallest, the largest, and the smallest after flipping these bits.
+# Each inverted list first names three of its documents to compare the others with:
+# the smallest, the largest, and the smallest after flipping these bits.  Lists of
+# up to three documents are then compared whole.
 _FLIPS = (0, -1, 0x2545F4914F6CDD1D)
 
+# Longer lists are compared in blocks of about this many documents and shingles.
+BLOCK_ROWS = 1_000
+BLOCK_SHINGLES = 500_000
+_COLUMNS = 2_048
+
 _SLICE_BYTES = 8_000_000
 _MIX_A, _MIX_B = np.uint64(0xFF51AFD7ED558CCD), np.uint64(0xC4CEB9FE1A85EC53)
 
@@ -87,8 +94,8 @@ def _runs(length: int) -> Column:
     return F.transform(F.sequence(F.lit(0), F.size("sketch") - length), at)
 
 
-def _inverted_lists(sets: DataFrame) -> DataFrame:
-    """``(run, doc)``: documents under each run of neighbouring retained values.
+def _inverted_lists(sets: DataFrame, *columns: str) -> DataFrame:
+    """``(run, doc)`` and further ``columns``: documents under each run of neighbouring retained values.
 
     Two sets with a similarity of 0.8 or more differ in at most a fifth of their
     union.  Those few values cut the shared ones, in hash order, into so few
@@ -103,7 +110,7 @@ def _inverted_lists(sets: DataFrame) -> DataFrame:
         F.when(n.between(5, 15), _runs(3)).otherwise(none),
         F.when(n >= 13, _runs(4)).otherwise(none),
     )
-    return sets.select(F.explode(runs).alias("run"), "doc")
+    return sets.select(F.explode(runs).alias("run"), "doc", *columns)
 
 
 def _candidates(lists: DataFrame) -> DataFrame:
@@ -127,22 +134,119 @@ def _estimated(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame
     return both.select("a", "b", share.alias("estimate")).where(F.col("estimate") >= threshold - ESTIMATE_SLACK)
 
 
-def _confirmed(pairs: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs whose whole shingle sets are similar enough."""
+def _whole_sets(documents: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
+    """``doc`` and all ``shingles`` of the documents whose ``doc`` is in ``wanted``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", _SLICE_BYTES):
             sets = pa.array(shingle_sets(batch.column("text"), words), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sets], names=["doc", "shingles"])
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-    full = materialize(texts.mapInArrow(run, "doc bigint, shingles array<bigint>"), "shingle-sets")
+    texts = documents.select("doc_id", "text").join(wanted.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    return materialize(texts.mapInArrow(run, "doc bigint, shingles array<bigint>"), "shingle-sets")
+
+
+def _confirmed(pairs: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs whose whole shingle sets are similar enough."""
+    full = _whole_sets(documents, pairs.select(F.explode(F.array("a", "b")).alias("doc")), words)
     both = pairs.join(full.toDF("a", "sa"), "a").join(full.toDF("b", "sb"), "b")
     shared = F.size(F.array_intersect("sa", "sb"))
     return both.where(100 * shared >= percent * (F.size("sa") + F.size("sb") - shared)).select("a", "b")
 
 
+def _open_blocks(sets: DataFrame) -> DataFrame:
+    """Documents of the lists that still hold several components, by pairs of blocks.
+
+    ``sets`` has the ``component`` of each document so far.  Lists with the same
+    documents are compared once.  Every two documents of a list meet in the one
+    group ``(run, first, second)`` of their blocks.
+    """
+    lists = _inverted_lists(sets, "component", "n_shingles")
+    key = F.xxhash64("doc", "n_shingles")
+    lengths = lists.groupBy("run").agg(
+        F.count("*").alias("n"),
+        F.min("component").alias("low"),
+        F.max("component").alias("high"),
+        F.sum("n_shingles").alias("size"),
+        F.sum(F.shiftrightunsigned(key, 32)).alias("upper"),
+        F.sum(key.bitwiseAND(F.lit(0xFFFFFFFF))).alias("lower"),
+    )
+    several = lengths.where((F.col("n") > len(_FLIPS)) & (F.col("low") < F.col("high")))
+    several = several.groupBy("n", "low", "high", "size", "upper", "lower").agg(F.min("run").alias("run"))
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK_ROWS, F.col("size") / BLOCK_SHINGLES)).cast("int")
+    several = materialize(several.select("run", blocks.alias("blocks")), "open-lists")
+    cut = lists.join(several, "run").withColumn("block", F.pmod(F.xxhash64("doc"), "blocks").cast("int"))
+    cut = cut.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return cut.select("run", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"), "block", "doc", "component", "n_shingles")
+
+
+def shared_values(sets: list[np.ndarray]) -> np.ndarray:
+    """How many values each two of the sets have in common."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, code, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    several = holders > 1
+    owner, code = owner[several[code]], (np.cumsum(several) - 1)[code[several[code]]]
+    order = np.argsort(code, kind="stable")
+    owner, code = owner[order], code[order]
+    shared = np.zeros((len(sets), len(sets)))
+    for start in range(0, int(several.sum()), _COLUMNS):
+        a, b = np.searchsorted(code, [start, start + _COLUMNS])
+        held = np.zeros((len(sets), _COLUMNS), dtype=np.float32)
+        held[owner[a:b], code[a:b] - start] = 1
+        shared += held @ held.T
+    return shared
+
+
+def _apart(rows: pd.DataFrame) -> np.ndarray:
+    """Pairs of a group that are not in one component yet and that no other group of the list compares."""
+    component, block = rows["component"].to_numpy(), rows["block"].to_numpy()
+    apart = component[:, None] != component[None, :]
+    if rows["first"].iat[0] != rows["second"].iat[0]:
+        apart &= block[:, None] != block[None, :]
+    return apart
+
+
+def _promising(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
+    """The documents of a group whose sketch comes near that of another one.
+
+    Shared retained values are at least those that the union sketch counts, so
+    this keeps every pair that the estimate from the union sketch would keep.
+    """
+    shared = shared_values(rows["sketch"].to_list())
+    kept, size = rows["sketch"].str.len().to_numpy(), rows["n_shingles"].to_numpy()
+    union = np.minimum(SKETCH_SIZE, kept[:, None] + kept[None, :] - shared)
+    near = _apart(rows) & (shared >= (threshold - ESTIMATE_SLACK) * union)
+    near &= np.minimum(size[:, None], size[None, :]) >= threshold * np.maximum(size[:, None], size[None, :])
+    return rows.loc[near.any(axis=1), ["run", "first", "second", "block", "doc", "component"]]
+
+
+def _joined(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Links between components of a group, from whole shingle sets; one for each document at most."""
+    shared = shared_values(rows["shingles"].to_list())
+    size = rows["shingles"].str.len().to_numpy()
+    linked = _apart(rows) & (100 * shared >= percent * (size[:, None] + size[None, :] - shared))
+    root = np.arange(len(rows))
+    while True:
+        lower = np.minimum(root, np.where(linked, root[None, :], len(rows)).min(axis=1))
+        if (lower == root).all():
+            break
+        root = lower
+    component = rows["component"].to_numpy()
+    return pd.DataFrame({"a": component, "b": component[root]})[component != component[root]].drop_duplicates()
+
+
+def _links_between(sets: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links ``(a, b)`` that join components, from comparing all documents of each list."""
+    group = ["run", "first", "second"]
+    placed = _open_blocks(sets).join(sets.select("doc", "n_shingles", "sketch"), ["doc", "n_shingles"])
+    near = placed.groupBy(group).applyInPandas(
+        lambda rows: _promising(rows, percent / 100), "run bigint, first int, second int, block int, doc bigint, component bigint"
+    )
+    near = materialize(near, "promising")
+    full = near.join(_whole_sets(documents, near, words), "doc")
+    return materialize(full.groupBy(group).applyInPandas(lambda rows: _joined(rows, percent), "a bigint, b bigint"), "joined")
+
+
 def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose texts share most of their word shingles.
 
@@ -155,8 +259,10 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     Documents with equal sets are one entry from the start.  Each entry keeps its
     smallest shingle hashes; inverted lists of neighbouring retained values find
     candidates, the union of two sketches estimates their similarity, and the
-    whole sets decide.  Every list compares its documents with three of its own
-    only, so a group of copies gives a number of pairs in proportion to its size.
+    whole sets decide.  Every list first compares its documents with three of its
+    own, which joins most copies at little cost.  Where a longer list still holds
+    several components, all its documents are compared, in blocks inside tasks
+    that return links between components and never all pairs.
 
     Null and blank texts have no shingles and link with nothing.  Rows that
     repeat a ``doc_id`` are treated alike; a null ``doc_id`` is never linked and
@@ -170,7 +276,11 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     sets = materialize(sets, "distinct-sets")
     pairs = materialize(_estimated(_candidates(_inverted_lists(sets)), sets, percent / 100), "candidates")
     groups = connected_components(_confirmed(pairs, documents, words, percent))
+    placed = sets.join(groups, F.col("doc") == F.col("node"), "left").withColumn("component", F.coalesce("component", "doc")).drop("node")
+    placed = materialize(placed.dropDuplicates(["doc", "set_key"]), "first-components")
+    merged = connected_components(_links_between(placed, documents, words, percent)).toDF("component", "whole")
     entries = copies.join(groups, F.col("doc") == F.col("node"), "left").select("set_key", F.coalesce("component", "doc").alias("component"))
+    entries = entries.join(merged, "component", "left").select("set_key", F.coalesce("whole", "component").alias("component"))
     found = sketches.select("doc_id", "n_shingles", "set_key").join(entries, "set_key", "left")
     component = F.coalesce("component", "doc_id")
     return found.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
