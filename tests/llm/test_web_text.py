@@ -23,3 +23,11 @@ def test_article_without_furniture(spark):
 def test_strings_that_a_host_repeats_belong_to_its_template(spark):
     rows = [(i, f"http://b/{i}", f"<body><div>Welcome to b</div><div><p>Story {i}</p></div><div>Call us</div></body>") for i in range(5)]
     assert texts(spark, rows) == {i: f"Story {i}" for i in range(5)}
+
+
+def test_class_names_reject_only_whole_names_and_never_an_article(spark):
+    names = ["post no-sidebar", "has-comments", "category-social", "comments"]
+    rows = [(i, f"http://c{i}/", f"<body class='menu'><article class='{n}'><div class='entry-header'><h1>Head</h1></div>"
+             "<div class='header'>Line</div><p>Text</p><div class='box share'>Share</div></article>") for i, n in enumerate(names)]
+    assert texts(spark, rows) == dict.fromkeys(range(4), "Head Line Text")
+    assert texts(spark, [(1, "http://d/", "<body class='has-menu menu'><p>Text</p><div id=footer>End</div>")]) == {1: "Text"}

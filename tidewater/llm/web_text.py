@@ -32,11 +32,13 @@ _INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q
 _MAIN = {"article", "main"}
 # Elements and names of classes that surround an article.
 _FURNITURE = set("head nav header footer aside form button select dialog menu".split())
-_FURNITURE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|comments?|sidebar|menu|nav|navbar|navigation"
-    r"|breadcrumbs?|header|footer|share|social|related|newsletter|contentinfo|complementary)(?:$|[\s_-])",
-    re.I,
+_FURNITURE_NAMES = set(
+    "ad ads advert adverts advertisement advertisements advertising sponsor sponsors sponsored promo promos promotion banner cookie cookies consent"
+    " notice popup modal comment comments sidebar menu nav navbar navigation breadcrumb breadcrumbs header footer share social related newsletter"
+    " contentinfo complementary cookie-banner cookie-notice cookie-consent share-buttons social-share related-posts site-header site-footer".split()
 )
+# Elements that no class name turns into furniture.
+_WHOLE = _MAIN | {"html", "body"}
 
 
 @dataclass
@@ -51,14 +53,15 @@ class Page:
 
 def _state(name: str, attributes: str, around: str) -> str:
     """Whether an element holds the article, page furniture, or what the element around it holds."""
-    named = " ".join("".join(groups) for groups in _NAMED.findall(attributes)) if "=" in attributes else ""
-    if named and _FURNITURE_NAMES.search(named):
-        return "furniture"
     if name in _MAIN:
         return "article"
-    if name in _FURNITURE and not (name == "header" and around == "article"):
-        return "furniture"
-    return around
+    named = {word for groups in _NAMED.findall(attributes) for word in "".join(groups).lower().split()} if "=" in attributes else set()
+    furniture = named & _FURNITURE_NAMES if name not in _WHOLE else set()
+    if name in _FURNITURE:
+        furniture.add(name)
+    if around == "article":
+        furniture.discard("header")  # the headline of the article
+    return "furniture" if furniture else around
 
 
 def read_page(source: str) -> Page:
