@@ -31,3 +31,11 @@ def test_class_names_reject_only_whole_names_and_never_an_article(spark):
              "<div class='header'>Line</div><p>Text</p><div class='box share'>Share</div></article>") for i, n in enumerate(names)]
     assert texts(spark, rows) == dict.fromkeys(range(4), "Head Line Text")
     assert texts(spark, [(1, "http://d/", "<body class='has-menu menu'><p>Text</p><div id=footer>End</div>")]) == {1: "Text"}
+
+
+def test_lines_that_a_host_repeats_inside_its_articles_belong_to_its_template(spark):
+    page = "<body><article><h1>Title {0}</h1><p>Story <b>{0}</b> and more</p><p>Tell <a>your friends</a></p></article></body>"
+    rows = [(i, f"http://e/{i}", page.format(i)) for i in range(5)]
+    copies = [(i, f"http://f/{i}", page.format("x")) for i in range(5, 9)]
+    expected = {i: f"Title {i} Story {i} and more" for i in range(5)}
+    assert texts(spark, rows + copies) == expected | dict.fromkeys(range(5, 9), "Title x Story x and more Tell your friends")

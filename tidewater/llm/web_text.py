@@ -43,10 +43,10 @@ _WHOLE = _MAIN | {"html", "body"}
 
 @dataclass
 class Page:
-    """The slots of a page: text inside its article, and strings elsewhere with their tokens."""
+    """The slots of a page: strings inside its article and elsewhere, each with its token."""
 
     tags: dict[int, int] = field(default_factory=dict)
-    article: list[str] = field(default_factory=list)
+    article: list[tuple[int, str]] = field(default_factory=list)
     elsewhere: list[tuple[int, str]] = field(default_factory=list)
     has_article: bool = False
 
@@ -67,18 +67,26 @@ def _state(name: str, attributes: str, around: str) -> str:
 def read_page(source: str) -> Page:
     """Split a page at its tags; a tag's token depends on the elements around it."""
     page, at = Page(), 0
+    line: list[str] = []  # text of the article since the last tag that breaks a line
+    line_path = 0
     stack: list[tuple[str, int, str]] = [("", 0, "open")]
 
     def text(piece: str) -> None:
+        nonlocal line_path
         _, path, state = stack[-1]
         if state == "article":
-            page.article.append(html.unescape(piece))
+            line_path = line_path if line else path
+            line.append(html.unescape(piece))
         elif state == "open" and not piece.isspace():
             piece = html.unescape(piece)
             page.elsewhere.append((xxhash.xxh3_64_intdigest(piece, path) >> 1, piece))
 
     def gap() -> None:
-        page.article.append(" ")
+        words = " ".join("".join(line).split())
+        line.clear()
+        if words:
+            page.article.append((xxhash.xxh3_64_intdigest(words, line_path) >> 1, words))
+        page.article.append((0, " "))
         page.elsewhere.append((0, " "))
 
     for tag in _TAG.finditer(source):
@@ -110,14 +118,20 @@ def read_page(source: str) -> Page:
         rest = source[at:]
         cut = re.search(r"<[a-z/!][^<]*\Z", rest, re.I)  # a tag that the end of the page cuts off
         text(rest[: cut.start()] if cut else rest)
+    gap()
     return page
 
 
 def main_text(source: str | None, template: set[int]) -> str:
-    """The text in the slots that ``template`` leaves, with white space made single."""
+    """The text in the slots that ``template`` leaves, with white space made single.
+
+    Where a host has many copies of one article, all its strings look like
+    template; an article that would lose all its text is returned whole.
+    """
     page = read_page(source or "")
-    parts = page.article if page.has_article else [piece for token, piece in page.elsewhere if token not in template]
-    return " ".join("".join(parts).split())
+    slots = page.article if page.has_article else page.elsewhere
+    text = " ".join("".join(piece for token, piece in slots if not token or token not in template).split())
+    return text or " ".join("".join(piece for _, piece in page.article).split())
 
 
 def _occurrences(pages: DataFrame) -> DataFrame:
@@ -130,7 +144,7 @@ def _occurrences(pages: DataFrame) -> DataFrame:
                 page = read_page(source or "")
                 counts = dict(page.tags)
                 counts[0] = 1  # stands for the page
-                for token, _ in page.elsewhere:
+                for token, _ in page.article + page.elsewhere:
                     if token:
                         counts[token] = counts.get(token, 0) + 1
                 digests = {n: xxhash.xxh32_intdigest(f"{page_id}:{n}") for n in set(counts.values())}
@@ -170,7 +184,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     template of each host is deduced from all its pages.  What it leaves are
     slots; those of menus, headers, footers, sidebars, notices, adverts, forms
     and comments are left out by the elements and class names around them.  If a
-    page marks its article, the text is the slots inside it, whole.
+    page marks its article, only slots inside it count; lines that the host
+    repeats there belong to its template too.
 
     Null and empty pages have an empty text; pages without a URL share one
     template; repeated rows are each returned.
