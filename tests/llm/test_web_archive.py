@@ -47,3 +47,17 @@ def test_plain_records_are_found_after_junk():
 
     plain = gzip.decompress(record(7, b"text"))
     assert [f.get("payload") for f in salvage(b"junk" + plain + plain)] == [None, b"text", b"text"]
+
+
+def test_every_record_of_one_large_member_is_found():
+    """The second archive is deliberately cut short, and the third holds a damaged record."""
+    import gzip
+    import random
+
+    plain = [gzip.decompress(record(i, random.Random(i).randbytes(500))) for i in range(5)]
+    whole = gzip.compress(b"".join(plain))
+    assert [f.get("record_id") for f in salvage(whole)] == [f"urn:page:{i}" for i in range(5)]
+    cut = [f.get("record_id") for f in salvage(whole[: len(whole) * 3 // 4])]
+    assert cut == ["urn:page:0", "urn:page:1", "urn:page:2", None]
+    damaged = gzip.compress(plain[0] + plain[1][:-40] + plain[2])
+    assert [f.get("record_id") for f in salvage(damaged)] == ["urn:page:0", None, "urn:page:2"]

@@ -28,8 +28,10 @@ RECORDS = (
     "uri string, refers_to string, payload_digest string, payload_bytes bigint, payload binary"
 )
 _START = re.compile(rb"\x1f\x8b\x08|WARC/1\.[01]\r\n")
+_VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _RECORD_URN = "urn:page:"
 _INPUT_CHUNK = 1 << 16
+_SMALL_CHUNK = 1 << 6
 
 
 class Damaged(ValueError):
@@ -62,19 +64,21 @@ def make_record(page_id: int | None, url: str | None, payload: bytes, digest: st
     return packer.compress("\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n") + packer.flush()
 
 
-def _inflate(content: bytes, start: int) -> tuple[bytes, int]:
-    """The gzip member at ``start`` and the position after it."""
+def _inflate(content: bytes, start: int, step: int = _INPUT_CHUNK) -> tuple[bytes, int, str]:
+    """What the gzip member at ``start`` inflates to, the position after it, and its damage if any."""
     member, parts, at = zlib.decompressobj(31), [], start
     while not member.eof:
-        chunk = content[at : at + _INPUT_CHUNK]
+        chunk = content[at : at + step]
         if not chunk:
-            raise Damaged("member is cut short")
+            return b"".join(parts), at, "member is cut short"
         try:
             parts.append(member.decompress(chunk))
         except zlib.error as error:
-            raise Damaged(f"member does not inflate: {error}") from error
+            if step > _SMALL_CHUNK:
+                return _inflate(content, start, _SMALL_CHUNK)  # comes closer to the damage
+            return b"".join(parts), at, f"member does not inflate: {error}"
         at += len(chunk)
-    return b"".join(parts), at - len(member.unused_data)
+    return b"".join(parts), at - len(member.unused_data), ""
 
 
 def _parse(content: bytes, start: int) -> tuple[dict, int]:
@@ -109,36 +113,49 @@ def _parse(content: bytes, start: int) -> tuple[dict, int]:
     }, end + 4
 
 
-def _record_at(content: bytes, start: int) -> tuple[dict, int]:
+def _plain_at(content: bytes, start: int) -> tuple[list[dict], int, str]:
+    try:
+        record, end = _parse(content, start)
+    except Damaged as error:
+        return [], start, str(error)
+    return [record], end, ""
+
+
+def _found_at(content: bytes, start: int) -> tuple[list[dict], int, str]:
+    """Records and gaps of the member or plain record at ``start``, the position after it, and its damage if any."""
     if not content.startswith(b"\x1f\x8b", start):
-        return _parse(content, start)
-    inflated, end = _inflate(content, start)
-    record, used = _parse(inflated, 0)
-    if used != len(inflated):
-        raise Damaged("member holds more than one record")
-    return record, end
+        return _plain_at(content, start)
+    inflated, end, damage = _inflate(content, start)
+    found = list(salvage(inflated, packed=False))
+    records = [f for f in found if "problem" not in f]
+    if damage:
+        return records, end, damage
+    return (found, end, "") if records else ([], end, found[0]["problem"] if found else "member is empty")
 
 
-def salvage(content: bytes) -> Iterator[dict]:
+def salvage(content: bytes, packed: bool = True) -> Iterator[dict]:
     """Every record of an archive that passes its checks, and the gaps between them.
 
     After a failed check the search goes on at the next gzip member or version
-    line.  A gap has the ``problem`` found at its start instead of record fields.
+    line, or at version lines only if not ``packed``.  A gap has the ``problem``
+    found at its start instead of record fields.  A gzip member may hold any
+    number of records; they and the gaps between them have the ``position`` and
+    ``length`` of the member.  Records before damage inside a member are
+    returned, followed by a gap that starts with that member.
     """
     at, gap, problem = 0, None, ""
     while at < len(content):
-        try:
-            record, end = _record_at(content, at)
-        except Damaged as error:
-            if gap is None:
-                gap, problem = at, str(error)
-            following = _START.search(content, at + 1)
-            at = following.start() if following else len(content)
-            continue
-        if gap is not None:
+        found, end, damage = _found_at(content, at) if packed else _plain_at(content, at)
+        if gap is not None and (found or not damage):
             yield {"position": gap, "length": at - gap, "problem": problem}
             gap = None
-        yield record | {"position": at, "length": end - at}
+        for entry in found:
+            yield entry | {"position": at, "length": end - at}
+        if damage:
+            if gap is None:
+                gap, problem = at, damage
+            following = (_START if packed else _VERSION_LINE).search(content, at + 1)
+            end = following.start() if following else len(content)
         at = end
     if gap is not None:
         yield {"position": gap, "length": len(content) - gap, "problem": problem}
