@@ -12,7 +12,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from tidewater.llm.byte_pairs import SPLIT_PATTERN, MergeTransducer, StreamDecoder, decode_documents, encode_documents, parse_ranks
-from tidewater.llm.packing import SumOfSquaresPacker, Piece, pack_documents
+from tidewater.llm.packing import Encoder, Piece, SumOfSquaresPacker, pack_documents
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 RANKS = os.path.join(FOLDER, "byte_bpe_multi_50k.tiktoken")
@@ -37,10 +37,12 @@ def test_ids_match_the_library_and_decode_to_the_text(spark, ranks):
     texts = made_up_texts()
     library = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").selectExpr("*", "1 as ids")
+    decoded = {r.doc_id: r.text for r in encode_documents(docs, RANKS, decoded=True).collect()}
     for row in decode_documents(encode_documents(docs, RANKS), RANKS, block=7).collect():
         text = texts[row.doc_id] or ""
         assert np.frombuffer(row.ids, "<u4").tolist() == library.encode_ordinary(text)
         assert row.text == text
+        assert text == decoded[row.doc_id]
     assert encode_documents(docs.limit(0), RANKS).collect() == []
 
 
@@ -59,6 +61,14 @@ def test_characters_split_over_tokens_are_held_back(ranks):
     assert stream.finish() == "�"
 
 
+def test_long_white_space_is_encoded_like_the_rest():
+    path = os.path.join(FOLDER, "byte_bpe_50k.json")
+    with open(path, encoding="utf-8") as file:
+        encoder = Encoder(file.read())
+    text = "a" + " " * 1_200_000 + "b"
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
 def test_pieces_cover_every_document_once(spark):
     path = os.path.join(FOLDER, "byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)

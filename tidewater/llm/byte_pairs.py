@@ -16,14 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm.common import slices
-from tidewater.llm.token_table import MAX_WORDS, TokenTable
 from tidewater.sources.tables import load
 
 # Pieces that are encoded separately: contractions, words, numbers, signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# States kept before the transducer forgets them and builds them anew on demand.
+# States and pieces kept before they are forgotten and made anew on demand.  Together
+# they take about 250 MB of a worker's memory; a longer piece isn't kept.
 MAX_STATES = 200_000
+MAX_PIECES = 600_000
+_LONGEST_KEPT = 64
 
 _SLICE_BYTES = 8_000_000
 _NEVER = 1 << 62
@@ -158,29 +160,36 @@ class StreamDecoder:
         return self._characters.decode(b"", final=True)
 
 
-@lru_cache(maxsize=2)
-def _encoder(content: bytes) -> TokenTable:
-    transducer, split = MergeTransducer(parse_ranks(content)), regex.compile(SPLIT_PATTERN)
-    known: dict[str, bytes] = {}
-
-    def ids(piece: str) -> bytes:
-        found = known.get(piece)
-        if found is None:
-            tokens = transducer.encode(piece.encode())
-            found = known[piece] = struct.pack(f"<{len(tokens)}I", *tokens)
-        return found
+class Codec:
+    """Encodes whole texts piece by piece, and decodes ids."""
+
+    def __init__(self, content: bytes):
+        ranks = parse_ranks(content)
+        self._transducer, self._split = MergeTransducer(ranks), regex.compile(SPLIT_PATTERN)
+        self._tokens = {rank: token for token, rank in ranks.items()}
+        self._known: dict[str, bytes] = {}
 
-    def encode(words: list[str]) -> list[bytes]:
-        if len(known) > MAX_WORDS:
-            known.clear()
-        return [b"".join(map(ids, split.findall(w))) for w in words]
+    def _new(self, piece: str) -> bytes:
+        tokens = self._transducer.encode(piece.encode())
+        ids = struct.pack(f"<{len(tokens)}I", *tokens)
+        if len(piece) <= _LONGEST_KEPT:
+            if len(self._known) >= MAX_PIECES:
+                self._known.clear()
+            self._known[piece] = ids
+        return ids
 
-    return TokenTable(encode)
+    def encode(self, text: str) -> bytes:
+        known, new = self._known.get, self._new
+        return b"".join([known(piece) or new(piece) for piece in self._split.findall(text)])
+
+    def decode(self, ids: bytes, block: int = 65_536) -> str:
+        stream, numbers = StreamDecoder(self._tokens), np.frombuffer(ids, dtype="<u4")
+        return "".join([*(stream.feed(numbers[i : i + block].tolist()) for i in range(0, len(numbers), block)), stream.finish()])
 
 
 @lru_cache(maxsize=2)
-def _vocabulary(content: bytes) -> dict[int, bytes]:
-    return {rank: token for token, rank in parse_ranks(content).items()}
+def _codec(content: bytes) -> Codec:
+    return Codec(content)
 
 
 def _read(documents: DataFrame, ranks_path: str):
@@ -188,22 +197,26 @@ def _read(documents: DataFrame, ranks_path: str):
         return documents.sparkSession.sparkContext.broadcast(file.read())
 
 
-def encode_documents(documents: DataFrame, ranks_path: str) -> DataFrame:
+def encode_documents(documents: DataFrame, ranks_path: str, decoded: bool = False) -> DataFrame:
     """``doc_id`` and the ``ids`` of each whole text, as little-endian unsigned 32-bit integers.
 
     ``ranks_path`` is a rank file that the driver can read.  Strings of special
     tokens are ordinary text.  Null and empty texts have no ids; repeated rows
-    are encoded each; other columns are ignored.
+    are encoded each; other columns are ignored.  With ``decoded``, a column
+    ``text`` holds what the ids decode to, made in the same pass.
     """
     ranks = _read(documents, ranks_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = _encoder(ranks.value)
+        codec = _codec(ranks.value)
         for batch in slices(batches, "text", _SLICE_BYTES):
-            ids = table.encode([t or "" for t in batch.column("text").to_pylist()])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
+            ids = [codec.encode(t or "") for t in batch.column("text").to_pylist()]
+            columns = {"doc_id": batch.column("doc_id"), "ids": pa.array(ids, pa.binary())}
+            if decoded:
+                columns["text"] = pa.array(map(codec.decode, ids), pa.string())
+            yield pa.RecordBatch.from_pydict(columns)
 
-    return documents.select("doc_id", "text").mapInArrow(run, "doc_id bigint, ids binary")
+    return documents.select("doc_id", "text").mapInArrow(run, "doc_id bigint, ids binary" + ", text string" * decoded)
 
 
 def decode_documents(encoded: DataFrame, ranks_path: str, block: int = 65_536) -> DataFrame:
@@ -215,14 +228,9 @@ def decode_documents(encoded: DataFrame, ranks_path: str, block: int = 65_536) -
     ranks = _read(encoded, ranks_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _vocabulary(ranks.value)
-
-        def text(ids: bytes) -> str:
-            stream, numbers = StreamDecoder(tokens), np.frombuffer(ids, dtype="<u4")
-            return "".join([*(stream.feed(numbers[i : i + block].tolist()) for i in range(0, len(numbers), block)), stream.finish()])
-
+        codec = _codec(ranks.value)
         for batch in slices(batches, "ids", _SLICE_BYTES):
-            texts = [text(ids or b"") for ids in batch.column("ids").to_pylist()]
+            texts = [codec.decode(ids or b"", block) for ids in batch.column("ids").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("ids"), pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id bigint, ids binary, text string")
@@ -231,8 +239,7 @@ def decode_documents(encoded: DataFrame, ranks_path: str, block: int = 65_536) -
 def encoded_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token counts of the whole ``documents`` table, with digests of the ids and of the text decoded from them."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    decoded = decode_documents(encode_documents(load(spark, data_dir, "documents"), path), path)
-    return decoded.select(
+    return encode_documents(load(spark, data_dir, "documents"), path, decoded=True).select(
         "doc_id",
         (F.length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

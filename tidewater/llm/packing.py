@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tidewater.llm.byte_pairs import SPLIT_PATTERN
 from tidewater.llm.common import slices
-from tidewater.llm.token_table import TokenTable
 from tidewater.sources.tables import load
 
 SEQUENCE_TOKENS = 2048
@@ -103,15 +105,44 @@ class SumOfSquaresPacker:
             yield spare
 
 
-@lru_cache(maxsize=2)
-def _table(vocabulary: str) -> TokenTable:
-    tokenizer = Tokenizer.from_str(vocabulary)
-    tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+def _bytes_of_characters() -> dict[str, int]:
+    """The byte that each character of a byte-level vocabulary stands for."""
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+class Encoder:
+    """Token ids of whole texts, by a byte-level tokenizer file.
+
+    Ids that rise in the order of merges, as byte-level vocabularies have them, let
+    the faster of two tokenizer libraries do the work.  It gives up on some very
+    long runs of white space, which go to the other one.
+    """
 
-    def encode(words: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    def __init__(self, vocabulary: str):
+        self._vocabulary = vocabulary
+        byte, model = _bytes_of_characters(), json.loads(vocabulary)["model"]
+        merged = {"".join(m.split(" ") if isinstance(m, str) else m) for m in model["merges"]}
+        ranks = {bytes(byte[c] for c in token): id_ for token, id_ in model["vocab"].items() if len(token) == 1 or token in merged}
+        self._fast = tiktoken.Encoding("documents", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
-    return TokenTable(encode)
+    @cached_property
+    def _thorough(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._vocabulary)
+        tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        return tokenizer
+
+    def encode(self, text: str) -> bytes:
+        try:
+            return self._fast.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
+        except ValueError:
+            return np.array(self._thorough.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+
+@lru_cache(maxsize=2)
+def _encoder(vocabulary: str) -> Encoder:
+    return Encoder(vocabulary)
 
 
 def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -138,7 +169,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = SE
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        table, packer = _table(vocabulary.value), SumOfSquaresPacker(capacity)
+        encoder, packer = _encoder(vocabulary.value), SumOfSquaresPacker(capacity)
         sequence = TaskContext.get().partitionId() << 32
 
         def rows(windows: list[list[Piece]]) -> pa.RecordBatch:
@@ -157,7 +188,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = SE
 
         for batch in slices(batches, "text", _SLICE_BYTES):
             full = []
-            encoded = table.encode([t or "" for t in batch.column("text").to_pylist()])
+            encoded = [encoder.encode(t or "") for t in batch.column("text").to_pylist()]
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoded, strict=True):
                 for piece in pieces(doc_id, ids + END_OF_DOCUMENT):
                     window = [piece] if piece.length == capacity else packer.place(piece)
