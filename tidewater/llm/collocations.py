@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,13 +13,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import materialize, slices
+from tidewater.llm.common import materialize, rows_at_once, slices
 from tidewater.sources.tables import load
 
 LONGEST = 5
 
 # Text tokenised at a time; one block of words each.
-_BLOCK_BYTES = 16_000_000
+_BLOCK_BYTES = 4_000_000
 
 # A fingerprint filter takes 32 bits for each frequent phrase, and this many at most.
 _FILTER_BITS = 30
@@ -46,7 +47,7 @@ def _block(lang: str, texts: list[bytes]) -> pa.RecordBatch:
 def _tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: dict[str, list[bytes]] = {}
     size = 0
-    for part in slices(batches, "text", _BLOCK_BYTES // 4):
+    for part in slices(batches, "text", _BLOCK_BYTES):
         for lang, text in zip(part.column("lang").to_pylist(), part.column("text").cast(pa.binary()).to_pylist(), strict=True):
             held.setdefault(lang, []).append(text)
             size += len(text)
@@ -121,17 +122,37 @@ def _passes(bits: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
     return (bits[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
 
 
-def _counter(n: int, filters: Broadcast) -> Callable:
+def _counter(n: int, filters: Broadcast, slots: int) -> Callable:
+    """Counts the fingerprints of each block; a row holds those of one range, in order."""
+    edges = np.array([(i << 64) // slots for i in range(slots)], np.uint64)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for hashes, ids in zip(batch.column("hashes"), batch.column("ids"), strict=True):
                 _, fingerprints = _Words(hashes.as_py(), ids.as_py()).candidates(n, filters.value)
                 found, times = np.unique(fingerprints, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], ["fingerprint", "times"])
+                cuts = [*np.searchsorted(found, edges).tolist(), len(found)]
+                rows = [(slot, found[i:j].tobytes(), times[i:j].astype(np.uint32).tobytes()) for slot, (i, j) in enumerate(pairwise(cuts)) if i < j]
+                yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int32()), *(pa.array([r[k] for r in rows], pa.binary()) for k in (1, 2))], ["slot", "fingerprints", "times"])
 
     return count
 
 
+def _adder(min_count: int) -> Callable:
+    """Adds up the counts of one range of fingerprints over all blocks."""
+
+    def add(group: pa.Table) -> pa.Table:
+        found = np.frombuffer(b"".join(group["fingerprints"].to_pylist()), np.uint64)
+        times = np.frombuffer(b"".join(group["times"].to_pylist()), np.uint32)
+        order = np.argsort(found, kind="stable")
+        found = found[order]
+        first = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
+        total = np.add.reduceat(times[order], first, dtype=np.int64)
+        return pa.table({"fingerprint": found[first][total >= min_count].view(np.int64)})
+
+    return add
+
+
 def _reader(filters: Broadcast) -> Callable:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -146,9 +167,8 @@ def _reader(filters: Broadcast) -> Callable:
     return read
 
 
-def _filter(counts: DataFrame, min_count: int) -> np.ndarray:
+def _filter(frequent: DataFrame) -> np.ndarray:
     """A bit for each frequent fingerprint, found by its first bits; rare ones may share it."""
-    frequent = materialize(counts.groupBy("fingerprint").agg(F.sum("times").alias("times")).where(F.col("times") >= min_count).select("fingerprint"), "frequent-fingerprints")
     width = min(max(frequent.count().bit_length() + 5, 6), _FILTER_BITS)
     slot = F.shiftrightunsigned("fingerprint", 64 - width)
     bit = F.expr(f"shiftleft(1L, cast(shiftrightunsigned(fingerprint, {64 - width}) & 63 as int))")
@@ -169,9 +189,12 @@ def frequent_phrases(blocks: DataFrame, min_count: int) -> DataFrame:
     """
     spark = blocks.sparkSession
     filters: list[np.ndarray] = []
+    slots = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     for n in range(1, LONGEST + 1):
         known = spark.sparkContext.broadcast(filters)
-        filters = [*filters, _filter(blocks.select("hashes", "ids").mapInArrow(_counter(n, known), "fingerprint bigint, times bigint"), min_count)]
+        counts = blocks.select("hashes", "ids").mapInArrow(_counter(n, known, slots), "slot int, fingerprints binary, times binary")
+        frequent = counts.groupBy("slot").applyInArrow(_adder(min_count), "fingerprint bigint")
+        filters = [*filters, _filter(materialize(frequent, "frequent-fingerprints"))]
     counted = blocks.mapInArrow(_reader(spark.sparkContext.broadcast(filters)), "lang string, phrase string, size int, times bigint")
     phrases = counted.groupBy("lang", "phrase", "size").agg(F.sum("times").alias("a")).where(F.col("a") >= min_count)
     return materialize(phrases, "frequent-phrases")
@@ -205,8 +228,10 @@ def collocations(documents: DataFrame, min_count: int = 100, top: int = 2_000) -
     rows count each time; an empty table gives an empty result.
     """
     rows = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    blocks = materialize(rows.mapInArrow(_tokenize, _BLOCKS), "words")
-    phrases = frequent_phrases(blocks, min_count)
+    with rows_at_once(documents.sparkSession, 1_000):
+        blocks = materialize(rows.mapInArrow(_tokenize, _BLOCKS), "words")
+    with rows_at_once(blocks.sparkSession, 2):
+        phrases = frequent_phrases(blocks, min_count)
     totals = blocks.groupBy("lang").agg(F.sum("n_words").alias("n"))
     # A phrase is as frequent as a longer one around it only if all between them are,
     # so those with one word more tell.

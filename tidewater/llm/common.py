@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.session import scratch_dir
 
@@ -39,3 +40,15 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int) -> It
             size += length
         if start < batch.num_rows:
             yield batch.slice(start)
+
+
+@contextmanager
+def rows_at_once(spark: SparkSession, rows: int) -> Iterator[None]:
+    """Within this context, jobs send tables to Python ``rows`` rows at a time; for tables with very large rows."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(rows))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
