@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,9 +31,10 @@ _INPUTS = 4
 _GRAMS = range(4, 8)
 _PRIOR = 2.0
 _SMALLEST_WEIGHT = 0.5
+_GRAMS_AT_ONCE = 10_000
 _MAX_WORDS = 400_000
 _BATCH_WINDOWS = 4096
-_SLICE_BYTES = 8_000_000
+_SLICE_BYTES = 2_000_000
 _WORD = re.compile(r"\w+")
 
 
@@ -77,8 +79,15 @@ class WordInputs:
         return cls(_weights(words[1], words[0]), _weights(grams[1], grams[0]))
 
     def __call__(self, word: str) -> tuple[float, float, float, float]:
-        found = [self.gram_weights.get(g, 0.0) for g in _grams(word)] or [0.0]
-        return self.word_weights.get(word, 0.0) / 2, max(found) / 2, min(found) / 2, sum(found) / len(found) / 2
+        marked, weight, found, total = f"<{word}>", self.gram_weights.get, [], 0
+        for n in _GRAMS:
+            count = max(len(marked) - n + 1, 0)
+            total += count
+            for at in range(0, count, _GRAMS_AT_ONCE):
+                found += filter(None, map(weight, [marked[i : i + n] for i in range(at, min(count, at + _GRAMS_AT_ONCE))]))
+        if len(found) < max(total, 1):
+            found.append(0.0)  # for all without a weight
+        return self.word_weights.get(word, 0.0) / 2, max(found) / 2, min(found) / 2, sum(found) / max(total, 1) / 2
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -197,14 +206,18 @@ class ToxicityModel:
     def __setstate__(self, state: dict) -> None:
         self.__init__(**state)
 
+    def forget(self) -> None:
+        """Give back the memory of the words seen so far."""
+        self.__post_init__()
+
     def _look_up(self, texts: list[list[str]]) -> np.ndarray:
         if len(self._ids) > _MAX_WORDS:
-            self.__post_init__()
-        new = [w for w in dict.fromkeys(w for text in texts for w in text) if w not in self._ids]
+            self.forget()
+        new = list(set().union(*texts) - self._ids.keys())
         if new:
             self._ids.update(zip(new, range(len(self._ids), len(self._ids) + len(new)), strict=True))
             self._rows = np.concatenate([self._rows, np.array([self.inputs(w) for w in new], np.float32)])
-        return np.fromiter((self._ids[w] for text in texts for w in text), np.int64)
+        return np.fromiter(map(self._ids.__getitem__, chain.from_iterable(texts)), np.int64, sum(map(len, texts)))
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
         """Per text the score of its most toxic window, from 0 to 1; texts without words score 0."""
@@ -323,6 +336,8 @@ def score_toxicity(documents: DataFrame, labels: DataFrame) -> DataFrame:
         for batch in slices(batches, "text", _SLICE_BYTES):
             scores = model.value.scores(batch.column("text").to_pylist()) if model.value else np.zeros(batch.num_rows)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(scores, pa.float64())], names=["doc_id", "score"])
+        if model.value:
+            model.value.forget()
 
     scored = documents.select("doc_id", "text").mapInArrow(run, "doc_id bigint, score double")
     return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
@@ -336,6 +351,8 @@ def remove_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
         for batch in slices(batches, "text", _SLICE_BYTES):
             clean = model.value.scores(batch.column("text").to_pylist()) < 0.5 if model.value else np.ones(batch.num_rows, bool)
             yield batch.filter(pa.array(clean))
+        if model.value:
+            model.value.forget()
 
     return documents.mapInArrow(run, documents.schema)
 

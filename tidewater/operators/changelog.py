@@ -110,3 +110,33 @@ def weighted_average_changelog(
         )
     )
     return sums.select(order, F.inline(change))
+
+
+def weighted_average_revisions(
+    df: DataFrame, earlier: DataFrame, score: str = "score", weight: str = "weight", order: str = "seq", rows_per_block: int = GLOBAL_ROWS_PER_BLOCK
+) -> tuple[DataFrame, DataFrame]:
+    """The change feed of a weighted average that goes on from ``earlier`` rows, and the sums to go on from next.
+
+    ``earlier`` and the second result have one row with ``total`` (of score times
+    weight) and ``weight``, or none if no row had both.  The feed is that of
+    ``weighted_average_changelog``, but whether the average changes is decided on
+    the exact sums: a row leaves it alone if its weight is 0 or its score is the
+    average already.
+    """
+    kept = df.where(F.col(score).isNotNull() & F.col(weight).isNotNull())
+    rows = kept.select(order, F.col(score).cast("decimal(27,12)").alias("_score"), _product(score, weight).alias("_p"), F.col(weight).cast("long").alias("_w"))
+    start = earlier.first()
+    total, weights = (start.total, start.weight) if start else (None, None)
+    sums = run_folds(rows, [], [order], [fold_sum("_num", F.col("_p")), fold_sum("_den", F.col("_w")), fold_count("_n")], rows_per_block)
+    num, den = (F.col(c) + F.lit(v or 0).cast(t) for c, v, t in (("_num", total, "decimal(38,12)"), ("_den", weights, "bigint")))
+    sums = sums.withColumns({"_num": num.cast("decimal(38,12)"), "_den": den}).withColumns({"_before": (F.col("_num") - F.col("_p")).cast("decimal(38,12)"), "_was": F.col("_den") - F.col("_w")})
+    same = (F.col("_w") == 0) | ((F.col("_score") * F.col("_was").cast("decimal(19,0)")).cast("decimal(38,12)") == F.col("_before"))
+    changed = F.when((F.col("_was") == 0) | (F.col("_den") == 0), (F.col("_was") == 0) != (F.col("_den") == 0)).otherwise(~same)
+    now, then = _ratio(F.col("_num"), F.col("_den")), _ratio(F.col("_before"), F.col("_was"))
+    revision = F.array(F.struct(F.lit("-U").alias("op"), then.alias("avg")), F.struct(F.lit("+U").alias("op"), now.alias("avg")))
+    if start is None:
+        revision = F.when(F.col("_n") == 1, F.array(F.struct(F.lit("+I").alias("op"), now.alias("avg")))).when(changed, revision)
+    else:
+        revision = F.when(changed, revision)
+    through = rows.select("_p", "_w").union(earlier).agg(F.sum("_p").cast("decimal(38,12)").alias("total"), F.sum("_w").alias("weight"))
+    return sums.select(order, F.inline(revision)), through.where(F.col("weight").isNotNull())

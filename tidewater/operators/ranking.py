@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.operators.running import running_top_k
+
 
 def top_k_ranked(df: DataFrame, value: str = "vc", k: int = 2) -> DataFrame:
     """The ``k`` largest non-null values overall, duplicates kept, as
@@ -16,3 +18,15 @@ def top_k_ranked(df: DataFrame, value: str = "vc", k: int = 2) -> DataFrame:
     top = df.where(F.col(value).isNotNull()).select(F.col(value).alias("value")).orderBy(F.desc("value")).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("value"))).cast("int"))
     return ranked.select("value", "rank")
+
+
+def ranking_changes(df: DataFrame, value: str = "vc", order: str = "seq", k: int = 2) -> DataFrame:
+    """The ranking of the ``k`` largest values so far, each time a row changes it.
+
+    Returns the whole new ranking per change: ``order`` of the row that made it,
+    ``rank`` from 1, and ``value``.  A ranking never comes back once values have
+    pushed it out, so its first row is the one that made it.
+    """
+    running = running_top_k(df.withColumn("_all", F.lit(0)), "_all", order, value, k)
+    first = running.where(F.size("top") > 0).groupBy("top").agg(F.min(order).alias(order))
+    return first.select(order, F.posexplode("top").alias("rank", "value")).withColumn("rank", (F.col("rank") + 1).cast("int"))

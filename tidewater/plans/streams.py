@@ -18,7 +18,7 @@ from tidewater.sinks import jdbc
 from tidewater.sources import topics
 from tidewater.sources.lines import parse_readings
 from tidewater.sources.tables import as_records, load_stream, readings
-from tidewater.streaming import jobs
+from tidewater.streaming import carried, jobs
 from tidewater.streaming.process import sensor_activity
 from tidewater.streaming.runner import run_batches, run_to_files
 
@@ -28,11 +28,11 @@ def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
     return f"{root}/out", f"{root}/checkpoint"
 
 
-def jump_alerts_stream(spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """Jump alerts with each sensor's previous level kept in checkpointed state."""
+def jump_alerts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Jump alerts, with each sensor's previous level carried from one micro-batch to the next."""
     out, ckpt = _folders(spark, "jump_alerts_stream")
-    jobs.run_jump_alerts(load_stream(spark, data_dir, "readings", files_per_batch), out, ckpt)
-    return spark.read.parquet(out)
+    carried.run_jump_alerts(load_stream(spark, data_dir, "readings"), out, ckpt)
+    return carried.read_batches(spark, out, carried.JUMP_ALERTS)
 
 
 def word_count_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,10 +72,10 @@ def late_rows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def running_count_per_shard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running counts per shard kept in checkpointed state."""
+    """Running counts per shard, carried from one micro-batch to the next."""
     out, ckpt = _folders(spark, "running_count_per_shard_stream")
-    run_to_files(jobs.running_count_per_shard_query(load_stream(spark, data_dir, "readings")), out, ckpt)
-    return spark.read.parquet(out)
+    carried.run_shard_counts(load_stream(spark, data_dir, "readings"), out, ckpt)
+    return carried.read_batches(spark, out, carried.SHARD_COUNTS)
 
 
 def table_from_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,15 +178,15 @@ def relay_topic_exactly_once(spark: SparkSession, data_dir: str, topic: str = "w
     return spark.read.parquet(out)
 
 
-def lines_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish lines as key-less UTF-8 records and read the topic back as strings.
+def lines_to_topic(spark: SparkSession, data_dir: str, topic: str = "sensor-lines") -> DataFrame:
+    """Publish lines as key-less UTF-8 records to ``topic`` and read it back as strings.
 
-    The records go to a checkpointed record log in the session's checkpoint
-    folder, the same rows a topic sink would receive.
+    The topic is a log of files in the session's checkpoint folder, with the
+    partitions and offsets that a message broker would give it.
     """
-    out, ckpt = _folders(spark, "lines_to_topic")
-    run_to_files(topics.lines_as_records(load_stream(spark, data_dir, "sensor_lines")), out, ckpt)
-    return spark.read.parquet(out).select(topics.decode_utf8(F.col("value")).alias("value"))
+    log, ckpt = _folders(spark, "lines_to_topic")
+    carried.publish_to_log(topics.lines_as_records(load_stream(spark, data_dir, "sensor_lines")), "line_id", log, topic, ckpt)
+    return carried.read_topic_log(spark, log, topic).select(topics.decode_utf8(F.col("value")).alias("value"))
 
 
 def keyed_process(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,9 +42,9 @@ def relay_records(records: DataFrame) -> DataFrame:
     )
 
 
-def lines_as_records(lines: DataFrame, text: str = "value") -> DataFrame:
-    """Text lines as records with no key and the line's UTF-8 bytes as value."""
-    return lines.select(F.lit(None).cast("binary").alias("key"), F.encode(F.col(text), "UTF-8").alias("value"))
+def lines_as_records(lines: DataFrame, text: str = "value", order: str = "line_id") -> DataFrame:
+    """Text lines as records with no key and the line's UTF-8 bytes as value, beside their place."""
+    return lines.select(order, F.lit(None).cast("binary").alias("key"), F.encode(F.col(text), "UTF-8").alias("value"))
 
 
 def kafka_stream(spark: SparkSession, servers: str, topic: str, starting_offsets: str = "earliest", committed: bool = False) -> DataFrame:
