@@ -46,7 +46,7 @@ class Snapshots:
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The rows that all micro-batches wrote to ``path``; none before the first."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).parquet(path).drop("batch_id")
     except AnalysisException:
         return spark.createDataFrame([], schema)
 
