@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -122,37 +121,19 @@ def _passes(bits: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
     return (bits[slot >> np.uint64(6)] >> (slot & np.uint64(63))) & np.uint64(1) == 1
 
 
-def _counter(n: int, filters: Broadcast, slots: int) -> Callable:
-    """Counts the fingerprints of each block; a row holds those of one range, in order."""
-    edges = np.array([(i << 64) // slots for i in range(slots)], np.uint64)
+def _counter(n: int, filters: Broadcast) -> Callable:
+    """Counts the fingerprints of each block."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for hashes, ids in zip(batch.column("hashes"), batch.column("ids"), strict=True):
                 _, fingerprints = _Words(hashes.as_py(), ids.as_py()).candidates(n, filters.value)
                 found, times = np.unique(fingerprints, return_counts=True)
-                cuts = [*np.searchsorted(found, edges).tolist(), len(found)]
-                rows = [(slot, found[i:j].tobytes(), times[i:j].astype(np.uint32).tobytes()) for slot, (i, j) in enumerate(pairwise(cuts)) if i < j]
-                yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int32()), *(pa.array([r[k] for r in rows], pa.binary()) for k in (1, 2))], ["slot", "fingerprints", "times"])
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times, pa.int64())], ["fingerprint", "times"])
 
     return count
 
 
-def _adder(min_count: int) -> Callable:
-    """Adds up the counts of one range of fingerprints over all blocks."""
-
-    def add(group: pa.Table) -> pa.Table:
-        found = np.frombuffer(b"".join(group["fingerprints"].to_pylist()), np.uint64)
-        times = np.frombuffer(b"".join(group["times"].to_pylist()), np.uint32)
-        order = np.argsort(found, kind="stable")
-        found = found[order]
-        first = np.flatnonzero(np.append(True, found[1:] != found[:-1]))
-        total = np.add.reduceat(times[order], first, dtype=np.int64)
-        return pa.table({"fingerprint": found[first][total >= min_count].view(np.int64)})
-
-    return add
-
-
 def _reader(filters: Broadcast) -> Callable:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -189,11 +170,10 @@ def frequent_phrases(blocks: DataFrame, min_count: int) -> DataFrame:
     """
     spark = blocks.sparkSession
     filters: list[np.ndarray] = []
-    slots = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     for n in range(1, LONGEST + 1):
         known = spark.sparkContext.broadcast(filters)
-        counts = blocks.select("hashes", "ids").mapInArrow(_counter(n, known, slots), "slot int, fingerprints binary, times binary")
-        frequent = counts.groupBy("slot").applyInArrow(_adder(min_count), "fingerprint bigint")
+        counts = blocks.select("hashes", "ids").mapInArrow(_counter(n, known), "fingerprint bigint, times bigint")
+        frequent = counts.groupBy("fingerprint").agg(F.sum("times").alias("times")).where(F.col("times") >= min_count).select("fingerprint")
         filters = [*filters, _filter(materialize(frequent, "frequent-fingerprints"))]
     counted = blocks.mapInArrow(_reader(spark.sparkContext.broadcast(filters)), "lang string, phrase string, size int, times bigint")
     phrases = counted.groupBy("lang", "phrase", "size").agg(F.sum("times").alias("a")).where(F.col("a") >= min_count)
