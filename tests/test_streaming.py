@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 import random
 import tempfile
+from fractions import Fraction
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import as_multiset, readings_df
@@ -14,7 +16,7 @@ from tidewater.operators.dedupe import keep_first_arrival
 from tidewater.sinks import files as file_sinks
 from tidewater.sources import topics
 from tidewater.sources.tables import SCHEMAS
-from tidewater.streaming import jobs
+from tidewater.streaming import carried, jobs
 from tidewater.streaming.runner import run_batches, run_to_files
 
 
@@ -36,34 +38,155 @@ def _stream(spark, folder):
     return spark.readStream.schema(SCHEMAS["readings"]).option("maxFilesPerTrigger", 1).parquet(folder)
 
 
+def _restarted(spark, rows, job, stops=(0.4, 1.0), parts=2):
+    """Run ``job(stream, out, checkpoint)`` each time some more of the rows have arrived."""
+    root = tempfile.mkdtemp(prefix="restarted-")
+    done = 0
+    for stop in stops:
+        upto = round(stop * len(rows))
+        _deliver(spark, rows[done:upto], f"{root}/in", parts)
+        job(_stream(spark, f"{root}/in"), f"{root}/out", f"{root}/ckpt")
+        done = upto
+    return f"{root}/out"
+
+
 def test_jump_alerts_stream_equals_batch_across_restart(spark):
     rows = _random_readings()
-    root = tempfile.mkdtemp(prefix="jump-")
-    src, out, ckpt = f"{root}/in", f"{root}/out", f"{root}/ckpt"
-    _deliver(spark, rows[:140], src, 3)
-    jobs.run_jump_alerts(_stream(spark, src), out, ckpt)
-    _deliver(spark, rows[140:], src, 4)
-    jobs.run_jump_alerts(_stream(spark, src), out, ckpt)
-    got = spark.read.parquet(out).select("seq", "sensor_id", "vc", "previous").collect()
-    want = running.jump_alerts(readings_df(spark, rows)).collect()
-    assert as_multiset(got) == as_multiset(want)
+    out = _restarted(spark, rows, carried.run_jump_alerts)
+    got = carried.read_batches(spark, out, carried.JUMP_ALERTS).collect()
+    assert as_multiset(got) == as_multiset(running.jump_alerts(readings_df(spark, rows)).collect())
 
 
 def test_running_count_per_shard_stream_resumes(spark):
-    rows = _random_readings(200)
-    root = tempfile.mkdtemp(prefix="shard-")
-    src, out, ckpt = f"{root}/in", f"{root}/out", f"{root}/ckpt"
-    _deliver(spark, rows[:90], src, 2)
-    run_to_files(jobs.running_count_per_shard_query(_stream(spark, src)), out, ckpt)
-    _deliver(spark, rows[90:], src, 3)
-    run_to_files(jobs.running_count_per_shard_query(_stream(spark, src)), out, ckpt)
-    got = {r.seq: (r.shard, r["count"]) for r in spark.read.parquet(out).collect()}
-    per_shard = {}
-    for seq, *_ in sorted(rows):
-        shard = seq % 4
-        per_shard[shard] = per_shard.get(shard, 0) + 1
-        assert got[seq] == (shard, per_shard[shard])
-    assert len(got) == len(rows)
+    rows = [(i * 3, *row[1:]) for i, row in enumerate(_random_readings(200))]
+    out = _restarted(spark, rows, carried.run_shard_counts)
+    want, per_shard = {}, {}
+    for seq, *_ in rows:
+        per_shard[seq % 4] = per_shard.get(seq % 4, 0) + 1
+        want[seq] = (seq % 4, per_shard[seq % 4])
+    assert {r.seq: (r.shard, r["count"]) for r in carried.read_batches(spark, out, carried.SHARD_COUNTS).collect()} == want
+
+
+def test_ranking_stream_writes_each_change_across_restart(spark):
+    levels = [None, 3, 6, 12, 5, None, 12, 12, -4, 40]
+    rows = [(i, "a" if i % 3 else None, i, v) for i, v in enumerate(levels)]
+    out = _restarted(spark, rows, carried.run_top_k_ranked)
+    got = sorted(tuple(r) for r in carried.read_batches(spark, out, carried.RANKING_CHANGES).collect())
+    assert got == [(1, 1, 3), (2, 1, 6), (2, 2, 3), (3, 1, 12), (3, 2, 6), (6, 1, 12), (6, 2, 12), (9, 1, 40), (9, 2, 12)]
+
+
+def test_average_change_feed_goes_on_after_restart(spark):
+    scores = [(80.0, 1), (None, 2), (80.0, 2), (90.0, 1), (7.5, 0), (82.5, 3), (0.1, -7), (5.0, None), (60.0, 4)]
+    root = tempfile.mkdtemp(prefix="averages-")
+    schema = "seq bigint, score double, weight int"
+    for at in range(0, len(scores), 3):
+        part = [(at + i, *row) for i, row in enumerate(scores[at : at + 3])]
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(f"{root}/in")
+        carried.run_weighted_average_changes(spark.readStream.schema(schema).parquet(f"{root}/in"), f"{root}/out", f"{root}/ckpt")
+    want, total, weights, before, started = [], Fraction(0), 0, None, False
+    for seq, (score, weight) in enumerate(scores):
+        if score is None or weight is None:
+            continue
+        total, weights = total + Fraction(str(score)) * weight, weights + weight
+        now = total / weights if weights else None
+        if not started:
+            want.append((seq, "+I", now))
+        elif now != before:
+            want += [(seq, "-U", before), (seq, "+U", now)]
+        before, started = now, True
+    rounded = lambda v: None if v is None else round(float(v), 9)
+    got = carried.read_batches(spark, f"{root}/out", carried.AVERAGE_CHANGES).collect()
+    assert {(r.seq, r.op): rounded(r.avg) for r in got} == {(seq, op): rounded(v) for seq, op, v in want}
+    assert len(got) == len(want) > 4
+
+
+def test_event_timers_fire_once_the_watermark_reaches_them(spark):
+    # Event times in seconds; each list arrives as one micro-batch.
+    batches = [[("a", 10), ("a", 10), ("b", 30)], [(None, 5), ("a", 10)], [("b", 60)], []]
+    root = tempfile.mkdtemp(prefix="timers-")
+    seq, high, pending, want = 0, 0, set(), []
+    for number, batch in enumerate(batches):
+        rows = [(seq + i, key, t * 1000, 1, 100 * number) for i, (key, t) in enumerate(batch)]
+        seq += len(rows)
+        if rows:
+            readings_df(spark, rows).coalesce(1).write.mode("append").parquet(f"{root}/in")
+        carried.run_event_timers(_stream(spark, f"{root}/in"), f"{root}/out", f"{root}/ckpt")
+        high = max([high, *(t * 1000 for _, t in batch)])
+        pending |= {(key, t * 1000 + 5000) for key, t in batch}
+        fired = {timer for timer in pending if timer[1] <= high - 3001}
+        pending -= fired
+        want += [(*timer, 100 * number) for timer in fired]
+    got = [(r.sensor_id, r.fire_ts, int(r.at)) for r in carried.read_batches(spark, f"{root}/out", carried.TIMER_FIRINGS).withColumn("at", F.unix_timestamp("fired_at")).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str) and len(want) == 4
+
+
+def test_topics_of_a_log_stay_apart_and_in_order(spark):
+    root = tempfile.mkdtemp(prefix="topics-")
+    schema = "line_id bigint, key binary, value binary"
+    sent = {"one": [], "two": []}
+    for part in range(3):
+        for topic, rows in sent.items():
+            new = [(i, None if i % 4 == 0 else f"k{i % 3}".encode(), f"{topic}{i}".encode()) for i in range(part * 20, part * 20 + 20)]
+            rows += new
+            spark.createDataFrame(new, schema).coalesce(1).write.mode("append").parquet(f"{root}/{topic}-in")
+            stream = spark.readStream.schema(schema).parquet(f"{root}/{topic}-in")
+            carried.publish_to_log(stream, "line_id", f"{root}/log", topic, f"{root}/{topic}-ckpt")
+    for topic, rows in sent.items():
+        records = carried.read_topic_log(spark, f"{root}/log", topic).collect()
+        assert sorted(bytes(r.value) for r in records) == sorted(value for *_, value in rows)
+        places = {value: line_id for line_id, _, value in rows}
+        of_key = {}
+        for partition in {r.partition for r in records}:
+            held = sorted((r for r in records if r.partition == partition), key=lambda r: r.offset)
+            assert [r.offset for r in held] == list(range(len(held)))
+            lines = [places[bytes(r.value)] for r in held]
+            assert lines == sorted(lines)
+            for r in held:
+                if r.key is not None:
+                    of_key.setdefault(bytes(r.key), set()).add(partition)
+        assert all(len(partitions) == 1 for partitions in of_key.values())
+    with pytest.raises(ValueError):
+        carried.read_topic_log(spark, f"{root}/log", "../elsewhere")
+
+
+def test_alerts_reach_the_topic_and_bad_lines_the_rejects(spark):
+    # Made-up sensor lines for the test, two of them deliberately broken.
+    lines = ["s,1,5", "s,2,30", "s,+3,31", "broken", "t,4,-11", "s,5,x", "s,6,0", ",7,50"]
+    root = tempfile.mkdtemp(prefix="alerts-")
+    schema = "line_id bigint, value string"
+    for at in (0, 3, 6):
+        spark.createDataFrame(list(enumerate(lines))[at : at + 3], schema).coalesce(1).write.mode("append").parquet(f"{root}/in")
+        stream = spark.readStream.schema(schema).parquet(f"{root}/in")
+        carried.run_alerts_to_topic(stream, f"{root}/log", "alerts", f"{root}/rejects", f"{root}/ckpt")
+    alerts = {(bytes(r.key).decode(), bytes(r.value).decode()) for r in carried.read_topic_log(spark, f"{root}/log", "alerts").collect()}
+    assert alerts == {("s", "s,2,30,5"), ("t", "t,4,-11,0"), ("s", "s,6,0,31"), ("", ",7,50,0")}
+    assert sorted((r.line_id, r.value) for r in carried.read_batches(spark, f"{root}/rejects", schema).collect()) == [(3, "broken"), (5, "s,5,x")]
+
+
+def test_interval_join_stream_finds_every_pair_that_is_not_late(spark):
+    rnd = random.Random(3)
+    schemas = {"left": "seq bigint, key string, sec int", "right": "seq bigint, key string, sec int, payload int"}
+    sides = {side: [(i, rnd.choice(["hot", "hot", "hot", "x", None]), 5 * i // 2 + rnd.choice([0, 1, -1, -40, -900])) for i in range(400)] for side in schemas}
+    root = tempfile.mkdtemp(prefix="intervals-")
+    for at in range(0, 400, 100):
+        for side, schema in schemas.items():
+            rows = [row if side == "left" else (*row, row[0]) for row in sides[side][at : at + 100]]
+            spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{root}/{side}")
+        streams = [spark.readStream.schema(schemas[side]).parquet(f"{root}/{side}") for side in schemas]
+        run_to_files(jobs.interval_join_query(*streams), f"{root}/out", f"{root}/ckpt")
+    found = [(r.left_seq, r.right_seq) for r in spark.read.parquet(f"{root}/out").collect()]
+
+    def in_time(rows):
+        high = -1000
+        for seq, key, sec in rows:
+            if sec > high - 600:
+                yield seq
+            high = max(high, sec)
+
+    allowed = {(a, b) for a, key, sec in sides["left"] for b, other, at in sides["right"] if key is not None and key == other and abs(sec - at) <= 2}
+    left, right = (set(in_time(sides[side])) for side in ("left", "right"))
+    needed = {(a, b) for a, b in allowed if a in left and b in right}
+    assert len(needed) > 100 and needed <= set(found) <= allowed and len(found) == len(set(found))
 
 
 def test_word_count_stream_resumes_without_repeats(spark):
@@ -114,6 +237,15 @@ def test_hourly_files_bound_and_round_trip(spark):
                 assert os.path.getsize(os.path.join(folder, name)) <= 120
 
 
+def test_files_are_nearly_full_whatever_the_longest_line(spark):
+    rows = [(i, "h", "x" * (i * 37 % 60)) for i in range(3000)] + [(5000, "h", "y" * 5000), (5001, "h", "z" * 20_000)]
+    numbered = file_sinks.file_numbers(spark.createDataFrame(rows, "line_id bigint, hour string, value string"), "hour", "line_id", max_bytes=10_000)
+    sizes = {r.file: (r.bytes, r.lines) for r in numbered.groupBy("file").agg(F.sum(F.length("value") + 1).alias("bytes"), F.count("*").alias("lines")).collect()}
+    full = [size for file, (size, _) in sizes.items() if file > 0]
+    assert all(size <= 10_000 or lines == 1 for size, lines in sizes.values())
+    assert sorted(full)[1] > 9_000 and sum(size for size, _ in sizes.values()) == sum(len(v) + 1 for *_, v in rows)
+
+
 def test_relay_exactly_once_across_restarts(spark):
     # Made-up topic records for the test, with a retry copy and transactional states.
     records = [
@@ -228,8 +360,6 @@ def test_console_preview_is_capped_and_labelled(spark, capsys):
 
 
 def test_table_to_stream_rejects_other_record_types(spark, small_dir):
-    import pytest
-
     from tidewater.plans import streams
     from tidewater.sources.tables import as_records
 

@@ -29,10 +29,6 @@ def above_threshold_warning(record: Column, vc: Column, limit: int = 10) -> Colu
     return F.when(vc > limit, F.concat(record, F.lit(" level "), vc.cast("string"), F.lit(f" above {limit}")))
 
 
-def epoch_millis_to_timestamp(millis: Column) -> Column:
-    return F.timestamp_millis(millis.cast("long"))
-
-
 def format_seconds(millis: Column) -> Column:
     """Epoch milliseconds as ``yyyy-MM-dd HH:mm:ss`` in the session time zone (UTC)."""
     return F.date_format(F.timestamp_millis(millis.cast("long")), "yyyy-MM-dd HH:mm:ss")

@@ -57,8 +57,3 @@ def shard_custom(df: DataFrame, n: int, key: str = "sensor_id") -> tuple[DataFra
     )
     rejects = parsed.where(F.col("_key_number").isNull()).drop("_key_number")
     return placed, rejects
-
-
-def shard_by(df: DataFrame, n: int, shard: Column) -> DataFrame:
-    """Place rows by an explicit integer shard expression."""
-    return df.withColumn("shard", shard.cast("int")).repartitionById(n, "shard")

@@ -185,8 +185,3 @@ def window_top_n(
         "rank", F.row_number().over(Window.partitionBy("_wstart").orderBy(F.desc("count"), F.asc(value)))
     ).where(F.col("rank") <= n)
     return ranked.select(*_bounds(F.col("_wstart"), size_ms), F.col("rank").cast("int").alias("rank"), value, "count")
-
-
-def tumbling_start(time_ms: Column, size_ms: int) -> Column:
-    """Public alias of the epoch-aligned window start in milliseconds."""
-    return tumbling_start_ms(time_ms, size_ms)

@@ -115,7 +115,7 @@ def stream_table_to_jdbc(spark: SparkSession, data_dir: str, url: str, table: st
     stream.createOrReplaceTempView(view)
     _out, ckpt = _folders(spark, "stream_table_to_jdbc")
     jdbc.stream_to_jdbc(spark.sql(f"SELECT * FROM {view}"), url, table, ckpt, properties, available_now=True)
-    return jdbc.read_jdbc(spark, url, table, properties)
+    return jdbc.read_jdbc(spark, url, table, properties, split_by='"ts"')
 
 
 def readings_to_jdbc(spark: SparkSession, data_dir: str, url: str, table: str, properties: dict | None = None) -> DataFrame:
@@ -126,7 +126,7 @@ def readings_to_jdbc(spark: SparkSession, data_dir: str, url: str, table: str, p
     parsed = parse_readings(load_stream(spark, data_dir, "sensor_lines"), "value").where("good").select("id", "ts", "vc")
     _out, ckpt = _folders(spark, "readings_to_jdbc")
     jdbc.stream_to_jdbc(parsed, url, table, ckpt, properties, batch_size=100, retries=3, available_now=True)
-    return jdbc.read_jdbc(spark, url, table, properties)
+    return jdbc.read_jdbc(spark, url, table, properties, split_by='"ts"')
 
 
 def generated_content_to_jdbc(spark: SparkSession, data_dir: str, url: str, table: str = "content_sink", properties: dict | None = None) -> DataFrame:
@@ -137,11 +137,11 @@ def generated_content_to_jdbc(spark: SparkSession, data_dir: str, url: str, tabl
     suffix = abs(hash((data_dir, table, url))) % 10**8
     source, sink = f"generated_content_{suffix}", f"content_sink_{suffix}"
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {source} AS SELECT CAST(id AS STRING) AS content FROM range(1, {n + 1})")
-    options = {"url": url, "dbtable": table, **{k: v for k, v in (properties or {}).items()}}
-    opts = ", ".join(f"{k} '{v}'" for k, v in options.items())
+    quoted = {k: str(v).replace("\\", "\\\\").replace("'", "\\'") for k, v in {"url": url, "dbtable": table, **(properties or {})}.items()}
+    opts = ", ".join(f"{k} '{v}'" for k, v in quoted.items())
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {sink} USING org.apache.spark.sql.jdbc OPTIONS ({opts})")
     spark.sql(f"INSERT INTO {sink} SELECT content FROM {source}")
-    return spark.table(sink)
+    return jdbc.read_jdbc(spark, url, table, properties, split_by='CAST("content" AS BIGINT)')
 
 
 def lines_to_hourly_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -101,50 +101,35 @@ def jump_alerts_query(readings: DataFrame, threshold: int = 10, initial: int = 0
     )
 
 
-def run_jump_alerts(readings: DataFrame, out_path: str, checkpoint: str, available_now: bool = True):
-    return run_to_files(jump_alerts_query(readings), out_path, checkpoint, available_now=available_now)
-
-
-# --- running count per shard with keyed state -------------------------------------------
-
-
-def running_count_per_shard_query(readings: DataFrame, shards: int = 4) -> DataFrame:
-    """Running row count per explicit shard (``seq`` modulo ``shards``); the
-    count is keyed state, restored from the checkpoint after a restart."""
-
-    def fold(key, frames, state):
-        count = state.get[0] if state.exists else 0
-        batch = pd.concat(list(frames), ignore_index=True).sort_values("seq")
-        counts = list(range(count + 1, count + len(batch) + 1))
-        state.update((count + len(batch),))
-        yield pd.DataFrame({"seq": batch["seq"].to_numpy(), "shard": [key[0]] * len(batch), "count": counts})
-
-    keyed = readings.select("seq", F.pmod(F.col("seq"), F.lit(shards)).cast("int").alias("shard"))
-    return keyed.groupBy("shard").applyInPandasWithState(
-        fold, "seq long, shard int, count long", "count long", "append", GroupStateTimeout.NoTimeout
-    )
-
-
 # --- interval join --------------------------------------------------------------------------
 
 
 def interval_join_query(
-    left: DataFrame, right: DataFrame, delay: str = "10 minutes", lower_s: int = -2, upper_s: int = 2
+    left: DataFrame, right: DataFrame, delay: str = "10 minutes", lower_s: int = -2, upper_s: int = 2, bucket_s: int = 60
 ) -> DataFrame:
     """Stream-stream join of equal keys with ``right.sec`` within
     ``[left.sec + lower, left.sec + upper]``; both inputs are watermarked
-    ``delay`` behind so the join state stays bounded."""
+    ``delay`` behind so the join state stays bounded.
+
+    Rows meet by key and time bucket, so the state of a hot key is spread over
+    tasks.  A right row is in one bucket; a left row near an edge is in two.
+    """
+    def bucket(sec: Column) -> Column:
+        return F.floor(sec / bucket_s)
+
     lhs = left.select(
         F.col("key").alias("key"), F.col("seq").alias("left_seq"), F.col("sec").alias("left_sec"),
         F.timestamp_seconds("sec").alias("l_et"),
     ).withWatermark("l_et", delay)
+    lhs = lhs.withColumn("bucket", F.explode(F.sequence(bucket(F.col("left_sec") + lower_s), bucket(F.col("left_sec") + upper_s))))
     rhs = right.select(
         F.col("key").alias("r_key"), F.col("seq").alias("right_seq"), F.col("sec").alias("right_sec"),
         "payload", F.timestamp_seconds("sec").alias("r_et"),
-    ).withWatermark("r_et", delay)
+    ).withWatermark("r_et", delay).withColumn("r_bucket", bucket(F.col("right_sec")))
     cond = (
         (F.col("key") == F.col("r_key"))
-        & (F.col("r_et") >= F.col("l_et") - F.expr(f"INTERVAL {-lower_s} SECONDS"))
+        & (F.col("bucket") == F.col("r_bucket"))
+        & (F.col("r_et") >= F.col("l_et") + F.expr(f"INTERVAL {lower_s} SECONDS"))
         & (F.col("r_et") <= F.col("l_et") + F.expr(f"INTERVAL {upper_s} SECONDS"))
     )
     return lhs.join(rhs, cond, "inner").select("key", "left_seq", "right_seq", "left_sec", "right_sec", "payload")
@@ -173,38 +158,6 @@ def processing_window_counts_query(readings: DataFrame, size: str = "10 seconds"
     return counts.select("sensor_id", F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "count")
 
 
-def window_value_counts_query(readings: DataFrame, size: str = "10 seconds", slide: str = "5 seconds", delay: str = "3 seconds") -> DataFrame:
-    """Counts per sliding window and level, emitted once each window closes."""
-    kept = with_event_time(readings, delay).where(F.col("vc").isNotNull())
-    counts = kept.groupBy(F.window("et", size, slide), "vc").agg(F.count(F.lit(1)).alias("count"))
-    return counts.select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "vc", "count")
-
-
-def top_n_of_closed_windows(counts: DataFrame, n: int = 2) -> DataFrame:
-    """Rank the levels of windows that closed in one micro-batch: in append
-    mode a window's counts all arrive in the same batch, so ranking within the
-    batch is exact."""
-    w = Window.partitionBy("window_start").orderBy(F.desc("count"), F.asc("vc"))
-    ranked = counts.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
-    return ranked.select("window_start", "window_end", "rank", "vc", "count")
-
-
-TOP_N_SCHEMA = "window_start timestamp, window_end timestamp, rank int, vc int, count bigint, batch_id bigint"
-
-
-def read_window_top_n(spark: SparkSession, out_path: str) -> DataFrame:
-    """The ranked rows written by ``run_window_top_n`` (none before any window closed)."""
-    try:
-        return spark.read.schema(TOP_N_SCHEMA).parquet(out_path).drop("batch_id")
-    except AnalysisException:
-        return spark.createDataFrame([], TOP_N_SCHEMA).drop("batch_id")
-
-
-def run_window_top_n(readings: DataFrame, out_path: str, checkpoint: str, n: int = 2, available_now: bool = True):
-    counts = window_value_counts_query(readings)
-    return run_batches(counts, lambda b, i: write_batch(top_n_of_closed_windows(b, n), i, out_path), checkpoint, "append", available_now)
-
-
 def run_late_rows(
     readings: DataFrame, out_path: str, checkpoint: str, window_ms: int = 10_000, delay_ms: int = 3000, available_now: bool = True
 ):
