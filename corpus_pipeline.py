@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.llm import exact_text, near_text, packing, personal_data, toxicity
 from tidewater.llm.common import materialize
@@ -26,11 +27,20 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     return exact_text.remove_exact_duplicates(docs)
 
 
+def _without_near_copies(docs: DataFrame) -> DataFrame:
+    dropped = materialize(near_text.near_duplicates(docs).where("NOT kept").select("doc_id"), "near-copies")
+    return docs.join(dropped, "doc_id", "left_anti")
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group that shares four fifths of its five-word shingles."""
-    groups = near_text.near_duplicates(docs)
-    dropped = materialize(groups.where("NOT kept").select("doc_id").distinct(), "near-copies")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One document of each group that shares four fifths of its five-word shingles.
+
+    Rows are told apart by ``doc_id``; where ids repeat, by numbers given for the purpose.
+    """
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return _without_near_copies(docs).select(docs.columns)
+    numbered = docs.select(F.monotonically_increasing_id().alias("doc_id"), "text", F.struct("*").alias("row"))
+    return _without_near_copies(materialize(numbered, "numbered")).select("row.*")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

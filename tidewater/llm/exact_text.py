@@ -68,17 +68,16 @@ def remove_exact_duplicates(documents: DataFrame) -> DataFrame:
     """
     groups = exact_duplicates(documents)
     kept = materialize(groups.where("group_size > 1").groupBy("doc_id", "text_sha256").agg(F.max("kept").alias("kept"), F.count("*").alias("n")), "copies")
-    dropped = kept.where("NOT kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_hash"))
-    repeated = kept.where("kept AND n > 1").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_hash"))
     digest = F.sha2(F.encode(F.regexp_replace(F.coalesce("text", F.lit("")), WHITE_SPACE, ""), "UTF-8"), 256)
-    columns = documents.columns
-    marked = documents.withColumn("_digest", digest)
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_digest") == F.col("_hash"))
-    left = marked.join(dropped, same, "left_anti")
-    if repeated.isEmpty():
-        return left.select(columns)
-    once = left.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "_digest"])
-    return left.join(repeated, same, "left_anti").union(once).select(columns)
+    # Whole rows travel as one value, so their columns may have any names.
+    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("row_id"), digest.alias("digest"))
+    same = F.col("row_id").eqNullSafe(F.col("doc_id")) & (F.col("digest") == F.col("text_sha256"))
+    left = rows.join(kept.where("NOT kept"), same, "left_anti")
+    repeated = kept.where("kept AND n > 1")
+    if not repeated.isEmpty():
+        once = left.join(repeated, same, "left_semi").dropDuplicates(["row_id", "digest"])
+        left = left.join(repeated, same, "left_anti").union(once)
+    return left.select("row.*")
 
 
 def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

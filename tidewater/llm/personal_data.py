@@ -150,11 +150,12 @@ def redact_documents(documents: DataFrame) -> DataFrame:
 
     if "n_chars" not in columns:
         return documents.mapInArrow(run, documents.schema)
-    marked = documents.withColumn("_counted", F.length("text") == F.col("n_chars"))
+    whole = max(columns, key=len) + "_is_whole"  # longer than any column's name
+    marked = documents.withColumn(whole, F.length("text") == F.col("n_chars"))
     columns = marked.columns
     redacted = marked.mapInArrow(run, marked.schema)
-    counted = F.when(F.col("_counted"), F.length("text").cast(documents.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
-    return redacted.withColumn("n_chars", counted).select(documents.columns)
+    counted = F.when(F.col(whole), F.length("text").cast(documents.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
+    return redacted.withColumn("n_chars", counted).drop(whole)
 
 
 def _listed(spans: Column) -> Column:
@@ -166,8 +167,8 @@ def _count(kind: str) -> Column:
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Personal data of the whole ``documents`` table: counts per kind, all spans, and a digest of the base kinds' spans."""
+    """Personal data of the whole ``documents`` table: counts per kind, all spans with their scores, and a digest of the base kinds' spans."""
     found = find_personal_data(load(spark, data_dir, "documents"))
     counts = [_count(kind).alias(f"n_{kind}") for kind in BASE_KINDS]
     base = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))
-    return found.select("doc_id", *counts, F.sha2(F.encode(_listed(base), "UTF-8"), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *counts, F.sha2(F.encode(_listed(base), "UTF-8"), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"), F.col("spans.score").alias("scores"))
