@@ -38,4 +38,10 @@ def test_lines_that_a_host_repeats_inside_its_articles_belong_to_its_template(sp
     rows = [(i, f"http://e/{i}", page.format(i)) for i in range(5)]
     copies = [(i, f"http://f/{i}", page.format("x")) for i in range(5, 9)]
     expected = {i: f"Title {i} Story {i} and more" for i in range(5)}
-    assert texts(spark, rows + copies) == expected | dict.fromkeys(range(5, 9), "Title x Story x and more Tell your friends")
+    assert texts(spark, rows + copies) == expected | dict.fromkeys(range(5, 9), "Title x Story x and more")
+
+
+def test_headings_and_plain_lines_of_an_article_stay_however_many_pages_repeat_them(spark):
+    page = "<body><article><h1>Cake {0}</h1><h2>Ingredients</h2><p>Flour {0}<h2><a href='#m'>Method</a></h2><p>Stir well.</p><p>Bake {0}</p></article></body>"
+    rows = [(n * 10 + i, f"http://g{n}/{i}", page.format(i)) for n in (1, 2, 6) for i in range(n)]
+    assert texts(spark, rows) == {i: f"Cake {i % 10} Ingredients Flour {i % 10} Method Stir well. Bake {i % 10}" for i, *_ in rows}

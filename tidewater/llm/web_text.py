@@ -29,6 +29,7 @@ _TAG = re.compile(
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _EMPTY = set("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd mark q s samp small span strong sub sup time tt u var wbr".split())
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _MAIN = {"article", "main"}
 # Elements and names of classes that surround an article.
 _FURNITURE = set("head nav header footer aside form button select dialog menu".split())
@@ -65,10 +66,14 @@ def _state(name: str, attributes: str, around: str) -> str:
 
 
 def read_page(source: str) -> Page:
-    """Split a page at its tags; a tag's token depends on the elements around it."""
+    """Split a page at its tags; a tag's token depends on the elements around it.
+
+    Lines of an article have a token only if they could be notices of the site:
+    they hold a link and are no headings.  Others never belong to a template.
+    """
     page, at = Page(), 0
     line: list[str] = []  # text of the article since the last tag that breaks a line
-    line_path = 0
+    line_path, linked = 0, False
     stack: list[tuple[str, int, str]] = [("", 0, "open")]
 
     def text(piece: str) -> None:
@@ -82,10 +87,14 @@ def read_page(source: str) -> Page:
             page.elsewhere.append((xxhash.xxh3_64_intdigest(piece, path) >> 1, piece))
 
     def gap() -> None:
+        nonlocal linked
         words = " ".join("".join(line).split())
         line.clear()
         if words:
-            page.article.append((xxhash.xxh3_64_intdigest(words, line_path) >> 1, words))
+            block = next(name for name, _, _ in reversed(stack) if name not in _INLINE) if linked else ""
+            notice = linked and block not in _HEADINGS
+            page.article.append((xxhash.xxh3_64_intdigest(words, line_path) >> 1 if notice else 0, words))
+        linked = False
         page.article.append((0, " "))
         page.elsewhere.append((0, " "))
 
@@ -113,6 +122,7 @@ def read_page(source: str) -> Page:
         path = stack[-1][1] if name in _INLINE else xxhash.xxh3_64_intdigest(name + state, stack[-1][1]) >> 1
         if name not in _INLINE:
             page.tags[path] = page.tags.get(path, 0) + 1
+        linked |= name == "a"
         stack.append((name, path, state))
     if at < len(source):
         rest = source[at:]
@@ -125,8 +135,8 @@ def read_page(source: str) -> Page:
 def main_text(source: str | None, template: set[int]) -> str:
     """The text in the slots that ``template`` leaves, with white space made single.
 
-    Where a host has many copies of one article, all its strings look like
-    template; an article that would lose all its text is returned whole.
+    An article that would lose all its text, such as a list of links that a host
+    has many copies of, is returned whole.
     """
     page = read_page(source or "")
     slots = page.article if page.has_article else page.elsewhere
@@ -184,8 +194,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     template of each host is deduced from all its pages.  What it leaves are
     slots; those of menus, headers, footers, sidebars, notices, adverts, forms
     and comments are left out by the elements and class names around them.  If a
-    page marks its article, only slots inside it count; lines that the host
-    repeats there belong to its template too.
+    page marks its article, only slots inside it count.  Lines with a link that the
+    host repeats there, such as "tell your friends", belong to its template too;
+    headings and plain text of an article always stay.
 
     Null and empty pages have an empty text; pages without a URL share one
     template; repeated rows are each returned.
