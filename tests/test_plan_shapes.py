@@ -51,3 +51,10 @@ JOBS = {
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_native_plan(spark, data_root, name):
     _check(_plan(JOBS[name](spark, os.path.join(data_root, "sf0.01"))))
+
+
+def test_histogram_hands_on_maps_row_by_row(spark, data_root):
+    """No Python stage gathers all maps of a key before the first goes on."""
+    for rows_per_block in (4096, 1 << 20):
+        plan = "\n".join(_plan(running.running_histogram(load_readings(spark, os.path.join(data_root, "sf0.01")), rows_per_block=rows_per_block)))
+        assert "MapInArrow" in plan and "FlatMapGroups" not in plan
