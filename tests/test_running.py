@@ -100,6 +100,16 @@ def test_running_reduce_total_average(df, rows, rpb):
         assert (got[seq] is None and avg is None) or abs(got[seq] - avg) < 1e-9 * max(1, abs(avg))
 
 
+@pytest.mark.parametrize("rpb", BLOCKS)
+def test_running_reduce_beyond_64_bits(spark, rpb):
+    half = 1 << 62
+    values = [half, half - 1, 5, -5, -half]
+    sums = [sum(values[: i + 1]) for i in range(len(values))]
+    big = readings_df(spark, [(i, "a", v, None) for i, v in enumerate(values)])
+    assert [r.ts_sum for r in R.running_reduce(big, rows_per_block=rpb).orderBy("seq").collect()] == [s if s < 1 << 63 else None for s in sums]
+    assert [r.ts_sum for r in R.running_reduce(big, rows_per_block=rpb, total="decimal(38,0)").orderBy("seq").collect()] == sums
+
+
 @pytest.mark.parametrize("rpb", BLOCKS)
 def test_running_top_k(df, rows, rpb):
     exp = []

@@ -115,6 +115,20 @@ def fold_sum(name: str, value: Column) -> Fold:
     )
 
 
+def fold_exact_sum(name: str, value: Column, result: str) -> Fold:
+    """Running sum of non-null whole numbers, added up in 38 digits and returned as
+    type ``result``: null while there is no value, and after any row where the sum is
+    outside that type's range."""
+    exact = value.cast("decimal(28,0)")
+    return Fold(
+        name,
+        local=lambda s: F.sum(exact).over(s.upto),
+        block=lambda s: F.sum(exact),
+        prefix=lambda b, w: F.sum(F.col(b).cast("decimal(28,0)")).over(w),
+        combine=lambda c, l: add_nullable(c, l).try_cast(result),
+    )
+
+
 def fold_count(name: str, value: Column | None = None) -> Fold:
     """Running count of rows (or of non-null ``value``)."""
     counted = F.lit(1) if value is None else value
@@ -281,14 +295,18 @@ def running_max_by(df, key="sensor_id", order="seq", value="vc", carried=("ts",)
     )
 
 
-def running_reduce(df, key="sensor_id", order="seq", summed=("ts", "vc"), rows_per_block=DEFAULT_ROWS_PER_BLOCK):
+def running_reduce(df, key="sensor_id", order="seq", summed=("ts", "vc"), rows_per_block=DEFAULT_ROWS_PER_BLOCK, total="bigint"):
     """Per key, a running left fold that keeps the key and adds up ``summed``
-    columns in 64 bits; the first row passes through.  Nulls are skipped, so a
-    column is null only while all its values so far are null."""
+    columns; the first row passes through.  Nulls are skipped, so a column is null
+    while all its values so far are null.
+
+    Sums are exact and never wrap.  Where one is outside the range of ``total`` it is
+    null, and later sums that fit again are returned; a batch table's sums of any size
+    come whole with ``total="decimal(38,0)"``."""
     if df.isStreaming:
         found = _streamed(df, key, order, summed[0], summed=summed)
         return found.select(order, key, *[F.col("sums")[c].alias(f"{c}_sum") for c in summed])
-    folds = [fold_sum(f"{c}_sum", F.col(c).cast("long")) for c in summed]
+    folds = [fold_exact_sum(f"{c}_sum", F.col(c), total) for c in summed]
     out = run_folds(df, [key], [order], folds, rows_per_block)
     return out.select(order, key, *[f"{c}_sum" for c in summed])
 

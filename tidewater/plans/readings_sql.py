@@ -104,7 +104,7 @@ SELECT seq, sensor_id, -p.s AS max_seq, p.t AS ts, p.v AS vc FROM (
 """
 
 RUNNING_REDUCE_SQL = f"""
-SELECT seq, sensor_id, CAST(sum(ts) OVER ({_RUN}) AS BIGINT) AS ts_sum, CAST(sum(vc) OVER ({_RUN}) AS BIGINT) AS vc_sum
+SELECT seq, sensor_id, TRY_CAST(sum(ts) OVER ({_RUN}) AS BIGINT) AS ts_sum, TRY_CAST(sum(vc) OVER ({_RUN}) AS BIGINT) AS vc_sum
 FROM readings
 """
 

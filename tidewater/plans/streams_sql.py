@@ -29,7 +29,7 @@ RUNNING_AGGREGATES_STREAM_SQL = f"""
 SELECT seq, sensor_id, first_ts, ts_sum, vc_sum, n, vc_min, vc_max, pmin.s AS min_seq, pmin.t AS min_ts,
   -pmax.s AS max_seq, pmax.t AS max_ts, top FROM (
   SELECT seq, sensor_id, first_value(ts) OVER ({_RUN}) AS first_ts,
-    CAST(sum(ts) OVER ({_RUN}) AS BIGINT) AS ts_sum, CAST(sum(vc) OVER ({_RUN}) AS BIGINT) AS vc_sum,
+    TRY_CAST(sum(ts) OVER ({_RUN}) AS BIGINT) AS ts_sum, TRY_CAST(sum(vc) OVER ({_RUN}) AS BIGINT) AS vc_sum,
     count(vc) OVER ({_RUN}) AS n, min(vc) OVER ({_RUN}) AS vc_min, max(vc) OVER ({_RUN}) AS vc_max,
     min(CASE WHEN vc IS NOT NULL THEN {{'v': vc, 's': seq, 't': ts}} END) OVER ({_RUN}) AS pmin,
     max(CASE WHEN vc IS NOT NULL THEN {{'v': vc, 's': -seq, 't': ts}} END) OVER ({_RUN}) AS pmax,
