@@ -33,3 +33,13 @@ def test_shard_even_writes_one_part_per_shard(spark):
     back = spark.read.parquet(folder)
     per_file = back.groupBy(F.input_file_name().alias("f")).agg(F.countDistinct("shard").alias("n")).collect()
     assert all(r.n == 1 for r in per_file) and back.count() == 400
+
+
+def test_large_shards_fill_several_partitions(spark):
+    rows = spark.range(900).select(F.col("id").alias("seq"), F.col("id").cast("string").alias("sensor_id"))
+    copies = sharding.shard_replicate(rows, 2, parts=3)
+    placed, _rejects = sharding.shard_custom(rows, 2, parts=3)
+    for sharded, size in ((copies, 1800), (placed, 900)):
+        where = sharded.groupBy("shard", F.spark_partition_id().alias("at")).count().collect()
+        assert sum(r["count"] for r in where) == size
+        assert {(r.shard, r.at) for r in where} == {(at // 3, at) for at in range(6)}
