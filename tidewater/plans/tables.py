@@ -143,6 +143,7 @@ def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.option("lineSep", "\n").text(folder)
 
 
-def write_text_lines(df: DataFrame, folder: str, column: str = "value", files: int = 4) -> None:
-    """Write one column as UTF-8 text lines spread over ``files`` files."""
-    df.select(column).repartition(files).write.option("lineSep", "\n").text(folder)
+def write_text_lines(df: DataFrame, folder: str, column: str = "value", files: int | None = None) -> None:
+    """Write one column as UTF-8 text lines, one file per partition of ``df`` or spread over ``files`` files."""
+    lines = df.select(column)
+    (lines.repartition(files) if files else lines).write.option("lineSep", "\n").text(folder)
