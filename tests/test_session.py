@@ -43,3 +43,10 @@ def test_large_shards_fill_several_partitions(spark):
         where = sharded.groupBy("shard", F.spark_partition_id().alias("at")).count().collect()
         assert sum(r["count"] for r in where) == size
         assert {(r.shard, r.at) for r in where} == {(at // 3, at) for at in range(6)}
+
+
+def test_writes_into_folders_need_no_sort(spark):
+    prepare(spark)
+    spark.sql("CREATE TABLE IF NOT EXISTS alert_outputs (seq BIGINT, output STRING) USING parquet PARTITIONED BY (output)")
+    plan = spark.sql("EXPLAIN INSERT INTO alert_outputs SELECT id, CAST(id % 2 AS STRING) FROM range(10)").first()[0]
+    assert "InsertIntoHadoopFsRelationCommand" in plan and "Sort [" not in plan

@@ -7,12 +7,14 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job needs: UTC wall-clock rendering and adaptive execution.
+# Settings every job needs: UTC wall-clock rendering, adaptive execution and writes without a sort.
 REQUIRED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    # Tasks that write into a few folders keep a file open in each instead of sorting their rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
 }
 
 # State store that supports several state variables per stateful operator.
