@@ -566,3 +566,19 @@ def test_preview_stream_prints_each_batch_capped(spark, capsys):
     printed = [line for line in capsys.readouterr().out.split("\n") if line.startswith("lvl ")]
     assert len(printed) == 6
     assert {line.split(">")[0] for line in printed} == {"lvl 0", "lvl 1"}
+
+
+def test_alert_lines_are_parsed_once(spark):
+    """The lines are made up for the test."""
+    root = tempfile.mkdtemp(prefix="parsed-once-")
+    spark.createDataFrame([(i, f"a,{i},{i % 2 * 50}") for i in range(200)], "line_id long, value string").coalesce(1).write.parquet(f"{root}/in")
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(value):
+        read.add(1)
+        return value
+
+    lines = spark.readStream.schema("line_id long, value string").parquet(f"{root}/in").withColumn("value", counted("value"))
+    carried.run_alerts_to_topic(lines, f"{root}/out", "jumps", f"{root}/bad", f"{root}/ckpt")
+    assert carried.read_topic_log(spark, f"{root}/out", "jumps").count() == 199 and read.value == 200

@@ -15,6 +15,8 @@ are read again; older ones may be removed.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -51,6 +53,16 @@ def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
+@contextmanager
+def _kept(rows: DataFrame) -> Iterator[DataFrame]:
+    """Rows that several jobs of a micro-batch read, worked out once."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def _lowest(batch: DataFrame, order: str) -> int | None:
     """The first place of a micro-batch; carried rows go just before it."""
     return batch.agg(F.min(order)).first()[0]
@@ -202,6 +214,10 @@ class TopicLog:
 
     def append(self, records: DataFrame, order: str, batch_id: int) -> None:
         """Add the records of one micro-batch (``key``, ``value``) in the order of a column."""
+        with _kept(records):
+            self._append(records, order, batch_id)
+
+    def _append(self, records: DataFrame, order: str, batch_id: int) -> None:
         earlier = self.ends.before(records.sparkSession, batch_id)
         dealt: Column = F.when(F.col("key").isNull(), F.col(order)).otherwise(F.xxhash64("key"))
         placed = records.withColumn("partition", F.pmod(dealt, F.lit(self.partitions)).cast("int"))
@@ -227,7 +243,10 @@ def run_alerts_to_topic(lines: DataFrame, log_path: str, topic: str, rejects_pat
     levels, log = Snapshots(checkpoint, "levels", "id string, vc int"), TopicLog(log_path, topic, checkpoint)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_readings(batch.select("line_id", "value"))
+        with _kept(parse_readings(batch.select("line_id", "value"))) as parsed:
+            publish(parsed, batch, batch_id)
+
+    def publish(parsed: DataFrame, batch: DataFrame, batch_id: int) -> None:
         jumps, last = level_jumps(parsed.where("good").select("line_id", "id", "ts", "vc"), levels.before(batch.sparkSession, batch_id), "id", "line_id", "vc")
         levels.write(last, batch_id)
         write_batch(parsed.where("NOT good").select("line_id", "value"), batch_id, rejects_path)
