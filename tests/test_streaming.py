@@ -582,3 +582,14 @@ def test_alert_lines_are_parsed_once(spark):
     lines = spark.readStream.schema("line_id long, value string").parquet(f"{root}/in").withColumn("value", counted("value"))
     carried.run_alerts_to_topic(lines, f"{root}/out", "jumps", f"{root}/bad", f"{root}/ckpt")
     assert carried.read_topic_log(spark, f"{root}/out", "jumps").count() == 199 and read.value == 200
+
+
+def test_running_word_counts_go_on_after_a_restart(spark):
+    """The lines are made up for the test."""
+    lines = [(i, v) for i, v in enumerate(["a b a", "  ", "", "b  c", "a b a", "\tx", "c c c"])]
+    root, schema = tempfile.mkdtemp(prefix="words-"), "line_id long, value string"
+    for part in (lines[:3], lines[3:]):
+        spark.createDataFrame(part, schema).write.mode("append").parquet(f"{root}/in")
+        carried.run_running_word_count(spark.readStream.schema(schema).parquet(f"{root}/in"), f"{root}/out", f"{root}/ckpt")
+    got = carried.read_batches(spark, f"{root}/out", carried.WORD_OCCURRENCES).collect()
+    assert as_multiset(got) == as_multiset(words.running_word_count(spark.createDataFrame(lines, schema)).collect())

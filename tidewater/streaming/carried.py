@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tidewater.operators.changelog import weighted_average_revisions
 from tidewater.operators.ranking import ranking_changes, top_k_ranked
 from tidewater.operators.running import fold_last_non_null_before, run_folds, running_count
+from tidewater.operators.words import running_word_count, word_count
 from tidewater.sources.lines import parse_readings
 from tidewater.streaming.runner import run_batches, write_batch
 
@@ -190,6 +191,25 @@ def run_shard_counts(readings: DataFrame, out_path: str, checkpoint: str, shards
     return run_batches(readings, handle, checkpoint, "append", available_now)
 
 
+# --- running counts per word ---------------------------------------------------------------
+
+WORD_OCCURRENCES = "line_id bigint, pos int, word string, count bigint"
+
+
+def run_running_word_count(lines: DataFrame, out_path: str, checkpoint: str, available_now: bool = True):
+    """For each word occurrence of a stream of lines, how often the word has occurred so far."""
+    counts = Snapshots(checkpoint, "words", "word string, earlier bigint")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        earlier = counts.before(batch.sparkSession, batch_id)
+        now = word_count(batch).select("word", F.col("count").alias("earlier"))
+        counts.write(now.union(earlier).groupBy("word").agg(F.sum("earlier").alias("earlier")), batch_id)
+        counted = running_word_count(batch).join(earlier, "word", "left")
+        write_batch(counted.select("line_id", "pos", "word", (F.col("count") + F.coalesce("earlier", F.lit(0))).alias("count")), batch_id, out_path)
+
+    return run_batches(lines, handle, checkpoint, "append", available_now)
+
+
 # --- a log of topics -----------------------------------------------------------------------
 
 TOPIC_RECORDS = "partition int, offset bigint, key binary, value binary"
