@@ -568,6 +568,19 @@ def test_preview_stream_prints_each_batch_capped(spark, capsys):
     assert {line.split(">")[0] for line in printed} == {"lvl 0", "lvl 1"}
 
 
+def test_running_stream_of_a_busy_sensor(spark):
+    """More rows of one sensor than are folded at once, with sums of times beyond 64 bits."""
+    rows = [(i, "a", 1 << 48, (i * 7919) % 1000) for i in range(40_000)]
+    root = tempfile.mkdtemp(prefix="busy-")
+    _deliver(spark, rows, f"{root}/in", 1)
+    run_to_files(running.running_reduce(_stream(spark, f"{root}/in")), f"{root}/out", f"{root}/ckpt")
+    got = {r.seq: (r.ts_sum, r.vc_sum) for r in spark.read.parquet(f"{root}/out").collect()}
+    ts_sum = vc_sum = 0
+    for seq, _key, ts, vc in rows:
+        ts_sum, vc_sum = ts_sum + ts, vc_sum + vc
+        assert got[seq] == (ts_sum if ts_sum < 1 << 63 else None, vc_sum)
+
+
 def test_alert_lines_are_parsed_once(spark):
     """The lines are made up for the test."""
     root = tempfile.mkdtemp(prefix="parsed-once-")
