@@ -87,3 +87,12 @@ def test_every_pair_of_a_family_of_edited_copies_is_compared(spark, monkeypatch,
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(docs, words=2).collect()}
     assert got == expected
+
+
+def test_lists_of_nearly_the_same_documents_are_compared_once(spark):
+    rows = edited_copies(3, 150, 300, 11)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    sets = near_text._sketches(docs, 2).withColumnRenamed("doc_id", "doc").selectExpr("*", "doc AS component").cache()
+    lists = near_text._inverted_lists(sets).groupBy("run").count().where("count > 3")
+    in_lists = lists.groupBy().sum("count").first()[0]
+    assert 0 < 3 * near_text._open_blocks(sets).count() < in_lists

@@ -37,6 +37,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     a, b = links.columns
     edges = links.where(F.col(a) != F.col(b)).select(F.greatest(a, b).alias("src"), F.least(a, b).alias("dst")).distinct()
+    edges = materialize(edges, "links")  # each step reads them several times
     before = None
     while True:
         edges = materialize(_small_star(_large_star(edges)), "components")

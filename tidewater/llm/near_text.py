@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import materialize, slices
+from tidewater.llm.common import materialize, slices, split_by_ids
 from tidewater.llm.components import connected_components
 from tidewater.sources.tables import load
 
@@ -135,14 +135,14 @@ def _estimated(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame
 
 
 def _whole_sets(documents: DataFrame, wanted: DataFrame, words: int) -> DataFrame:
-    """``doc`` and all ``shingles`` of the documents whose ``doc`` is in ``wanted``."""
+    """``doc`` and all ``shingles`` of the documents whose ``doc`` is in ``wanted``, and of a few others."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", _SLICE_BYTES):
             sets = pa.array(shingle_sets(batch.column("text"), words), pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sets], names=["doc", "shingles"])
 
-    texts = documents.select("doc_id", "text").join(wanted.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    _, texts = split_by_ids(documents.select("doc_id", "text"), "doc_id", wanted.select("doc").distinct())
     return materialize(texts.mapInArrow(run, "doc bigint, shingles array<bigint>"), "shingle-sets")
 
 
@@ -157,27 +157,24 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, words: int, percent: int)
 def _open_blocks(sets: DataFrame) -> DataFrame:
     """Documents of the lists that still hold several components, by pairs of blocks.
 
-    ``sets`` has the ``component`` of each document so far.  Lists with the same
-    documents are compared once.  Every two documents of a list meet in the one
-    group ``(run, first, second)`` of their blocks.
+    ``sets`` has the ``component`` of each document so far.  Copies share many lists
+    with nearly the same documents.  Lists are therefore merged where the same
+    document, the ``anchor``, has the smallest hash of all in them: the more two
+    lists have in common, the likelier they are merged, and a document is in at most
+    as many merged lists as before.  Every two documents of a list meet in the one
+    group ``(anchor, first, second)`` of their blocks.
     """
     lists = _inverted_lists(sets, "component", "n_shingles")
-    key = F.xxhash64("doc", "n_shingles")
-    lengths = lists.groupBy("run").agg(
-        F.count("*").alias("n"),
-        F.min("component").alias("low"),
-        F.max("component").alias("high"),
-        F.sum("n_shingles").alias("size"),
-        F.sum(F.shiftrightunsigned(key, 32)).alias("upper"),
-        F.sum(key.bitwiseAND(F.lit(0xFFFFFFFF))).alias("lower"),
+    found = lists.groupBy("run").agg(
+        F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"), F.min(F.xxhash64("doc", "n_shingles")).alias("anchor")
     )
-    several = lengths.where((F.col("n") > len(_FLIPS)) & (F.col("low") < F.col("high")))
-    several = several.groupBy("n", "low", "high", "size", "upper", "lower").agg(F.min("run").alias("run"))
-    blocks = F.ceil(F.greatest(F.col("n") / BLOCK_ROWS, F.col("size") / BLOCK_SHINGLES)).cast("int")
-    several = materialize(several.select("run", blocks.alias("blocks")), "open-lists")
-    cut = lists.join(several, "run").withColumn("block", F.pmod(F.xxhash64("doc"), "blocks").cast("int"))
+    several = materialize(found.where((F.col("n") > len(_FLIPS)) & (F.col("low") < F.col("high"))).select("run", "anchor"), "open-lists")
+    merged = materialize(lists.join(several, "run").select("anchor", "doc", "component", "n_shingles").distinct(), "merged-lists")
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+    cut = merged.join(materialize(merged.groupBy("anchor").agg(blocks.alias("blocks")), "blocks"), "anchor")
+    cut = cut.withColumn("block", F.pmod(F.xxhash64("doc"), "blocks").cast("int"))
     cut = cut.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return cut.select("run", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"), "block", "doc", "component", "n_shingles")
+    return cut.select("anchor", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"), "block", "doc", "component", "n_shingles")
 
 
 def shared_values(sets: list[np.ndarray]) -> np.ndarray:
@@ -217,7 +214,7 @@ def _promising(rows: pd.DataFrame, threshold: float) -> pd.DataFrame:
     union = np.minimum(SKETCH_SIZE, kept[:, None] + kept[None, :] - shared)
     near = _apart(rows) & (shared >= (threshold - ESTIMATE_SLACK) * union)
     near &= np.minimum(size[:, None], size[None, :]) >= threshold * np.maximum(size[:, None], size[None, :])
-    return rows.loc[near.any(axis=1), ["run", "first", "second", "block", "doc", "component"]]
+    return rows.loc[near.any(axis=1), ["anchor", "first", "second", "block", "doc", "component"]]
 
 
 def _joined(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
@@ -237,10 +234,10 @@ def _joined(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
 
 def _links_between(sets: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
     """Links ``(a, b)`` that join components, from comparing all documents of each list."""
-    group = ["run", "first", "second"]
+    group = ["anchor", "first", "second"]
     placed = _open_blocks(sets).join(sets.select("doc", "n_shingles", "sketch"), ["doc", "n_shingles"])
     near = placed.groupBy(group).applyInPandas(
-        lambda rows: _promising(rows, percent / 100), "run bigint, first int, second int, block int, doc bigint, component bigint"
+        lambda rows: _promising(rows, percent / 100), "anchor bigint, first int, second int, block int, doc bigint, component bigint"
     )
     near = materialize(near, "promising")
     full = near.join(_whole_sets(documents, near, words), "doc")
@@ -271,9 +268,10 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     if percent < 80:
         raise ValueError("inverted lists are complete for a similarity of 80 percent or more")
     sketches = materialize(_sketches(documents, words), "sketches")
-    copies = materialize(sketches.groupBy("set_key").agg(F.min("doc_id").alias("doc")).dropna(), "equal-sets")
-    sets = sketches.withColumnRenamed("doc_id", "doc").join(copies.select("doc"), "doc", "left_semi")
-    sets = materialize(sets, "distinct-sets")
+    copies = materialize(sketches.groupBy("set_key").agg(F.min("doc_id").alias("doc"), F.count("*").alias("n")).dropna(), "equal-sets")
+    # Only documents with a copy need to be looked up among those that stand for their set.
+    alone, others = split_by_ids(sketches.withColumnRenamed("doc_id", "doc").dropna(subset=["doc", "set_key"]), "set_key", copies.where("n > 1").select("set_key"))
+    sets = materialize(alone.union(others.join(copies.select(F.col("doc").alias("first")), F.col("doc") == F.col("first"), "left_semi")), "distinct-sets")
     pairs = materialize(_estimated(_candidates(_inverted_lists(sets)), sets, percent / 100), "candidates")
     groups = connected_components(_confirmed(pairs, documents, words, percent))
     placed = sets.join(groups, F.col("doc") == F.col("node"), "left").withColumn("component", F.coalesce("component", "doc")).drop("node")
