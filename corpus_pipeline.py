@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import exact_text, near_text, packing, personal_data, toxicity
-from tidewater.llm.common import materialize
+from tidewater.llm.common import materialize, split_by_ids
 from tidewater.sources.tables import load
 
 
@@ -29,7 +29,8 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def _without_near_copies(docs: DataFrame) -> DataFrame:
     dropped = materialize(near_text.near_duplicates(docs).where("NOT kept").select("doc_id"), "near-copies")
-    return docs.join(dropped, "doc_id", "left_anti")
+    alone, others = split_by_ids(docs, "doc_id", dropped)
+    return alone.union(others.join(dropped.toDF("dropped_id"), F.col("doc_id") == F.col("dropped_id"), "left_anti"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

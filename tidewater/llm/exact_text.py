@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import materialize
+from tidewater.llm.common import materialize, split_by_ids
 from tidewater.sources.tables import load
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -69,15 +69,16 @@ def remove_exact_duplicates(documents: DataFrame) -> DataFrame:
     groups = exact_duplicates(documents)
     kept = materialize(groups.where("group_size > 1").groupBy("doc_id", "text_sha256").agg(F.max("kept").alias("kept"), F.count("*").alias("n")), "copies")
     digest = F.sha2(F.encode(F.regexp_replace(F.coalesce("text", F.lit("")), WHITE_SPACE, ""), "UTF-8"), 256)
+    repeated = kept.where("kept AND n > 1")
+    alone, others = split_by_ids(documents, "doc_id", kept.where("NOT kept OR n > 1").select("doc_id"))
     # Whole rows travel as one value, so their columns may have any names.
-    rows = documents.select(F.struct("*").alias("row"), F.col("doc_id").alias("row_id"), digest.alias("digest"))
+    rows = others.select(F.struct("*").alias("row"), F.col("doc_id").alias("row_id"), digest.alias("digest"))
     same = F.col("row_id").eqNullSafe(F.col("doc_id")) & (F.col("digest") == F.col("text_sha256"))
     left = rows.join(kept.where("NOT kept"), same, "left_anti")
-    repeated = kept.where("kept AND n > 1")
     if not repeated.isEmpty():
         once = left.join(repeated, same, "left_semi").dropDuplicates(["row_id", "digest"])
         left = left.join(repeated, same, "left_anti").union(once)
-    return left.select("row.*")
+    return alone.union(left.select("row.*"))
 
 
 def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
