@@ -88,6 +88,41 @@ def test_keyed_process_counts_and_silence_timers(spark, small_dir):
     assert out.where(F.col("kind") == "timer").count() == len(timers)
 
 
+def test_busy_sensor_is_returned_in_parts(monkeypatch):
+    """Rows arrive out of order in several frames; counts and levels run on from part to part."""
+    import types
+
+    import pandas as pd
+
+    from tidewater.streaming import process
+
+    class Value:
+        def __init__(self, *value):
+            self.value = value
+
+        def exists(self):
+            return bool(self.value)
+
+        def get(self):
+            return self.value
+
+        def update(self, value):
+            self.value = value
+
+    monkeypatch.setattr(process, "ROWS_AT_ONCE", 4, raising=False)
+    activity, timers = process.SensorActivity(), []
+    activity.count, activity.last = Value(5), Value()
+    activity.handle = types.SimpleNamespace(listTimers=lambda: iter(timers), registerTimer=timers.append, deleteTimer=timers.remove)
+    levels = [None, None, 3, None, None, 8, None, None, None, 2]
+    rows = pd.DataFrame({"seq": range(10), "sensor_id": "a", "ts": range(100, 110), "vc": levels})
+    parts = list(activity.handleInputRows(("a",), iter([rows[6:], rows[:6]]), None))
+    assert [len(p) for p in parts] == [4, 4, 2]
+    whole = pd.concat(parts)
+    assert whole["seq"].tolist() == list(range(10)) and whole["count"].tolist() == list(range(6, 16))
+    assert [None if pd.isna(v) else v for v in whole["last_vc"]] == [None, None, 3, 3, 3, 8, 8, 8, 8, 2]
+    assert (activity.count.get(), activity.last.get(), timers) == ((15,), (2,), [5109])
+
+
 def test_ingest_good_plus_rejects_is_the_input(spark, odd_dir):
     import tempfile
 

@@ -48,6 +48,9 @@ def keyed_process(
     )
 
 
+# Rows that ``SensorActivity`` returns at a time.
+ROWS_AT_ONCE = 50_000
+
 SENSOR_ACTIVITY_SCHEMA = "sensor_id string, kind string, seq long, event_ms long, count long, last_vc int"
 
 
@@ -69,27 +72,27 @@ class SensorActivity(StatefulProcessor):
     def handleInputRows(self, key, rows, timerValues):
         count = self.count.get()[0] if self.count.exists() else 0
         last = self.last.get()[0] if self.last.exists() else None
-        batch = pd.concat(list(rows), ignore_index=True).sort_values("seq")
-        out = {"seq": [], "event_ms": [], "count": [], "last_vc": []}
-        for seq, ts, vc in zip(batch["seq"].to_numpy(), batch["ts"].to_numpy(), batch["vc"].to_numpy()):
-            count += 1
-            if not pd.isna(vc):
-                last = int(vc)
-            out["seq"].append(int(seq))
-            out["event_ms"].append(int(ts))
-            out["count"].append(count)
-            out["last_vc"].append(last)
-        self.count.update((count,))
-        if last is not None:
-            self.last.update((last,))
+        # Only the numbers of a busy sensor are held until its rows are in order.
+        batch = pd.concat([part[["seq", "ts", "vc"]] for part in rows], ignore_index=True).sort_values("seq", ignore_index=True)
         latest = int(batch["ts"].max()) + self.timer_ms
         current = list(self.handle.listTimers())
         if not current or latest > max(current):
             for t in current:
                 self.handle.deleteTimer(t)
             self.handle.registerTimer(latest)
-        n = len(out["seq"])
-        yield pd.DataFrame({"sensor_id": [key[0]] * n, "kind": ["reading"] * n, **out})
+        for start in range(0, len(batch), ROWS_AT_ONCE):
+            part = batch.iloc[start : start + ROWS_AT_ONCE]
+            levels = part["vc"].astype("Int32").ffill()
+            if last is not None:
+                levels = levels.fillna(last)
+            if not pd.isna(levels.iloc[-1]):
+                last = int(levels.iloc[-1])
+            counts = range(count + 1, count + len(part) + 1)
+            count += len(part)
+            yield pd.DataFrame({"sensor_id": key[0], "kind": "reading", "seq": part["seq"], "event_ms": part["ts"], "count": counts, "last_vc": levels})
+        self.count.update((count,))
+        if last is not None:
+            self.last.update((last,))
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo):
         count = self.count.get()[0] if self.count.exists() else 0
