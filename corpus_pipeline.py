@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.llm import exact_text, near_text, packing, personal_data, toxicity
-from tidewater.llm.common import materialize, split_by_ids
+from tidewater.llm.common import materialize, rows_at_once, split_by_ids
 from tidewater.sources.tables import load
 
 
@@ -66,6 +66,7 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """All stages over the ``documents`` table, each written to the shared folder and read again."""
     docs = load(spark, data_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, data_dir), name.replace(" ", "-"))
+    with rows_at_once(spark, 1_000):  # whole texts travel to Python and back
+        for name, stage in STAGES:
+            docs = materialize(stage(spark, docs, data_dir), name.replace(" ", "-"))
     return docs

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pyarrow as pa
+
 import corpus_pipeline
 from tidewater.llm import exact_text
 
@@ -53,6 +55,18 @@ def test_stages_on_an_empty_table(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
 
+def test_stages_get_few_texts_at_a_time(spark, tmp_path, monkeypatch):
+    """Rows with whole texts go to Python a thousand at a time, so that tasks need little memory."""
+    spark.range(0, 2_500, 1, 1).selectExpr("id AS doc_id", "'a text' AS text").write.parquet(f"{tmp_path}/documents.parquet")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.num_rows]})
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("sizes", lambda spark, docs, data_dir: docs.mapInArrow(sizes, "size bigint"))])
+    assert sorted(r.size for r in corpus_pipeline.run(spark, str(tmp_path)).collect()) == [500, 1_000, 1_000]
+
+
 def test_one_row_of_each_group_of_exact_copies_stays(spark):
     rows = [(1, "a b"), (2, "ab"), (2, "ab"), (3, None), (4, ""), (5, "c"), (5, "c"), (None, "d"), (6, "a  b")]
     left = exact_text.remove_exact_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string").selectExpr("*", "1 as _hash", "2 as _digest"))

@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import materialize, slices, split_by_ids
+from tidewater.llm.common import materialize, rows_at_once, slices, split_by_ids
 from tidewater.llm.components import connected_components
 from tidewater.sources.tables import load
 
@@ -33,7 +33,8 @@ BLOCK_ROWS = 1_000
 BLOCK_SHINGLES = 500_000
 _COLUMNS = 2_048
 
-_SLICE_BYTES = 8_000_000
+# Texts are hashed this many rows and bytes at a time; hashing takes many times their size.
+_SLICE_ROWS, _SLICE_BYTES = 1_000, 2_000_000
 _MIX_A, _MIX_B = np.uint64(0xFF51AFD7ED558CCD), np.uint64(0xC4CEB9FE1A85EC53)
 
 
@@ -143,7 +144,8 @@ def _whole_sets(documents: DataFrame, wanted: DataFrame, words: int) -> DataFram
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), sets], names=["doc", "shingles"])
 
     _, texts = split_by_ids(documents.select("doc_id", "text"), "doc_id", wanted.select("doc").distinct())
-    return materialize(texts.mapInArrow(run, "doc bigint, shingles array<bigint>"), "shingle-sets")
+    with rows_at_once(documents.sparkSession, _SLICE_ROWS):
+        return materialize(texts.mapInArrow(run, "doc bigint, shingles array<bigint>"), "shingle-sets")
 
 
 def _confirmed(pairs: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
@@ -267,7 +269,8 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     """
     if percent < 80:
         raise ValueError("inverted lists are complete for a similarity of 80 percent or more")
-    sketches = materialize(_sketches(documents, words), "sketches")
+    with rows_at_once(documents.sparkSession, _SLICE_ROWS):
+        sketches = materialize(_sketches(documents, words), "sketches")
     copies = materialize(sketches.groupBy("set_key").agg(F.min("doc_id").alias("doc"), F.count("*").alias("n")).dropna(), "equal-sets")
     # Only documents with a copy need to be looked up among those that stand for their set.
     alone, others = split_by_ids(sketches.withColumnRenamed("doc_id", "doc").dropna(subset=["doc", "set_key"]), "set_key", copies.where("n > 1").select("set_key"))
