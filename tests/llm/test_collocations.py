@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 
 from tidewater.llm import collocations as mining
 
@@ -69,6 +71,14 @@ def test_phrases_that_share_a_fingerprint_are_told_apart():
     assert {tuple(ids[i : i + 2].tolist()): n for i, n in zip(at, times.tolist(), strict=True)} == {(0, 1): 3, (1, 2): 1, (2, 0): 1, (1, 3): 1, (3, 0): 1}
 
 
+def test_only_the_first_half_of_fingerprints_is_counted():
+    """Two words whose hashes differ in the last bits alone are one entry, for the texts to tell apart."""
+    hashes = np.array([(5 << 32) + 1, (5 << 32) + 3, (9 << 32) + 1], np.uint64)
+    batch = pa.RecordBatch.from_pydict({"hashes": [hashes.tobytes()], "ids": [np.array([0, 1, 2, 0], np.uint32).tobytes()]})
+    [counts] = mining._counter(1, SimpleNamespace(value=[]))(iter([batch]))
+    assert counts.to_pydict() == {"fingerprint": [5 << 32, 9 << 32], "times": [3, 1]}
+
+
 def test_scores_beyond_64_bits_are_exact(spark):
     phrases = spark.createDataFrame([("en", "a", 1, 3_000_000_019), ("en", "b", 1, 3_000_000_019), ("en", "a b", 2, 3_000_000_001)], "lang string, phrase string, size int, a long")
     totals = spark.createDataFrame([("en", 9_000_000_000_007)], "lang string, n long")

@@ -20,6 +20,10 @@ LONGEST = 5
 # Text tokenised at a time; one block of words each.
 _BLOCK_BYTES = 4_000_000
 
+# Fingerprints are counted by their first half, which is more than a filter looks at;
+# the other half would only make the shuffled counts larger.
+_COUNTED = np.uint64(0xFFFFFFFF00000000)
+
 # A fingerprint filter takes 32 bits for each frequent phrase, and this many at most.
 _FILTER_BITS = 30
 
@@ -128,7 +132,7 @@ def _counter(n: int, filters: Broadcast) -> Callable:
         for batch in batches:
             for hashes, ids in zip(batch.column("hashes"), batch.column("ids"), strict=True):
                 _, fingerprints = _Words(hashes.as_py(), ids.as_py()).candidates(n, filters.value)
-                found, times = np.unique(fingerprints, return_counts=True)
+                found, times = np.unique(fingerprints & _COUNTED, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times, pa.int64())], ["fingerprint", "times"])
 
     return count
