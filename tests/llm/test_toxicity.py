@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 
 import numpy as np
 
@@ -50,3 +51,15 @@ def test_odd_rows_and_missing_labels(spark):
     assert {r.score for r in scored if r.doc_id in (100, 101)} == {0.0}
     assert {r.predicted for r in toxicity.score_toxicity(table, labels.limit(0)).collect()} == {0}
     assert toxicity.score_toxicity(table.limit(0), labels).collect() == []
+
+
+def test_scoring_many_windows_takes_little_memory():
+    rnd = random.Random(2)
+    texts = [" ".join(rnd.choices(["one", "two", "six"], k=1_000)) for _ in range(200)]
+    model = toxicity.ToxicityModel(toxicity.WordInputs({"one": 1.0}, {}), toxicity.Network())
+    tracemalloc.start()
+    try:
+        model.scores(texts)
+        assert tracemalloc.get_traced_memory()[1] < 50_000_000
+    finally:
+        tracemalloc.stop()

@@ -6,7 +6,7 @@ import json
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import cached_property, lru_cache
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -140,11 +140,6 @@ class Encoder:
             return np.array(self._thorough.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
 
-@lru_cache(maxsize=2)
-def _encoder(vocabulary: str) -> Encoder:
-    return Encoder(vocabulary)
-
-
 def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Pack documents into sequences of at most ``capacity`` tokens.
 
@@ -169,7 +164,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = SE
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, packer = _encoder(vocabulary.value), SumOfSquaresPacker(capacity)
+        encoder, packer = Encoder(vocabulary.value), SumOfSquaresPacker(capacity)
         sequence = TaskContext.get().partitionId() << 32
 
         def rows(windows: list[list[Piece]]) -> pa.RecordBatch:

@@ -32,9 +32,12 @@ _GRAMS = range(4, 8)
 _PRIOR = 2.0
 _SMALLEST_WEIGHT = 0.5
 _GRAMS_AT_ONCE = 10_000
-_MAX_WORDS = 400_000
 _BATCH_WINDOWS = 4096
-_SLICE_BYTES = 2_000_000
+# Every task scores in a process of its own, which keeps the memory it once took.
+# These are the words held, the windows run at once and the bytes of text split at once.
+_MAX_WORDS = 100_000
+_SCORED_WINDOWS = 1024
+_SLICE_BYTES = 500_000
 _WORD = re.compile(r"\w+")
 
 
@@ -230,8 +233,8 @@ class ToxicityModel:
             starts, ends, first = _windows(np.array([len(s) for s in split]))
             logits = np.empty(len(starts), np.float32)
             order = np.argsort(ends - starts < WINDOW, kind="stable")  # windows with room run apart from full ones
-            for i in range(0, len(order), _BATCH_WINDOWS):
-                some = order[i : i + _BATCH_WINDOWS]
+            for i in range(0, len(order), _SCORED_WINDOWS):
+                some = order[i : i + _SCORED_WINDOWS]
                 logits[some] = self.network.logits(*_gather(self._rows, ids, starts[some], ends[some]))
             scores[filled] = _sigmoid(np.maximum.reduceat(logits, first).astype(np.float64))
         return scores
