@@ -96,3 +96,17 @@ def test_lists_of_nearly_the_same_documents_are_compared_once(spark):
     lists = near_text._inverted_lists(sets).groupBy("run").count().where("count > 3")
     in_lists = lists.groupBy().sum("count").first()[0]
     assert 0 < 3 * near_text._open_blocks(sets).count() < in_lists
+
+
+def test_lists_of_one_document_are_not_moved(spark):
+    rnd = random.Random(5)
+    rows = [(i, " ".join(f"w{rnd.randrange(5_000)}" for _ in range(200))) for i in range(200)]
+    rows += [(200 + i, text + " end") for i, text in rows[:10]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    lists = near_text._inverted_lists(near_text._sketches(docs, 2).withColumnRenamed("doc_id", "doc")).cache()
+    several = {r.run: r["count"] for r in lists.groupBy("run").count().where("count > 1").collect()}
+    named = near_text._named(lists)
+    assert {r.run: r.n for r in named.collect()} == several
+    moved = near_text._shared(lists, named)
+    assert moved.where(moved.run.isin(list(several))).count() == sum(several.values())
+    assert 4 * moved.count() < lists.count()

@@ -114,13 +114,25 @@ def _inverted_lists(sets: DataFrame, *columns: str) -> DataFrame:
     return sets.select(F.explode(runs).alias("run"), "doc", *columns)
 
 
-def _candidates(lists: DataFrame) -> DataFrame:
+def _named(lists: DataFrame) -> DataFrame:
+    """Each list that holds several documents, with their number ``n`` and those that it names.
+
+    Most lists hold one document.  The others are written, so that their rows can be
+    told from the rest before anything is moved.
+    """
+    named = lists.groupBy("run").agg(F.count("*").alias("n"), *[F.min(F.col("doc").bitwiseXOR(F.lit(m))).alias(f"m{i}") for i, m in enumerate(_FLIPS)])
+    named = named.select("run", "n", F.array(*[F.col(f"m{i}").bitwiseXOR(F.lit(m)) for i, m in enumerate(_FLIPS)]).alias("named"))
+    return materialize(named.where(F.array_min("named") < F.array_max("named")), "named")
+
+
+def _shared(lists: DataFrame, named: DataFrame) -> DataFrame:
+    """The rows of ``lists`` whose list is in ``named``, and a few others."""
+    return split_by_ids(lists, "run", named.select("run"))[1]
+
+
+def _candidates(lists: DataFrame, named: DataFrame) -> DataFrame:
     """Distinct pairs ``a < b`` of a document and one that its list names."""
-    named = lists.groupBy("run").agg(*[F.min(F.col("doc").bitwiseXOR(F.lit(m))).alias(f"m{i}") for i, m in enumerate(_FLIPS)])
-    named = named.select("run", F.array(*[F.col(f"m{i}").bitwiseXOR(F.lit(m)) for i, m in enumerate(_FLIPS)]).alias("named"))
-    # Written first: Spark can then split the join where very many documents share a run.
-    named = materialize(named.where(F.array_min("named") < F.array_max("named")), "named")
-    pairs = lists.join(named, "run").select("doc", F.explode("named").alias("other")).where("doc != other")
+    pairs = _shared(lists, named).join(named, "run").select("doc", F.explode("named").alias("other")).where("doc != other")
     return pairs.select(F.least("doc", "other").alias("a"), F.greatest("doc", "other").alias("b")).distinct()
 
 
@@ -156,7 +168,7 @@ def _confirmed(pairs: DataFrame, documents: DataFrame, words: int, percent: int)
     return both.where(100 * shared >= percent * (F.size("sa") + F.size("sb") - shared)).select("a", "b")
 
 
-def _open_blocks(sets: DataFrame) -> DataFrame:
+def _open_blocks(sets: DataFrame, named: DataFrame | None = None) -> DataFrame:
     """Documents of the lists that still hold several components, by pairs of blocks.
 
     ``sets`` has the ``component`` of each document so far.  Copies share many lists
@@ -164,13 +176,16 @@ def _open_blocks(sets: DataFrame) -> DataFrame:
     document, the ``anchor``, has the smallest hash of all in them: the more two
     lists have in common, the likelier they are merged, and a document is in at most
     as many merged lists as before.  Every two documents of a list meet in the one
-    group ``(anchor, first, second)`` of their blocks.
+    group ``(anchor, first, second)`` of their blocks.  ``named`` has the lists of
+    several documents where they are known, so that others need not be moved.
     """
-    lists = _inverted_lists(sets, "component", "n_shingles")
+    lists, is_long = _inverted_lists(sets, "component", "n_shingles"), F.col("n") > len(_FLIPS)
+    if named is not None:
+        lists = _shared(lists, named.where(is_long))
     found = lists.groupBy("run").agg(
         F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"), F.min(F.xxhash64("doc", "n_shingles")).alias("anchor")
     )
-    several = materialize(found.where((F.col("n") > len(_FLIPS)) & (F.col("low") < F.col("high"))).select("run", "anchor"), "open-lists")
+    several = materialize(found.where(is_long & (F.col("low") < F.col("high"))).select("run", "anchor"), "open-lists")
     merged = materialize(lists.join(several, "run").select("anchor", "doc", "component", "n_shingles").distinct(), "merged-lists")
     blocks = F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
     cut = merged.join(materialize(merged.groupBy("anchor").agg(blocks.alias("blocks")), "blocks"), "anchor")
@@ -234,10 +249,10 @@ def _joined(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame({"a": component, "b": component[root]})[component != component[root]].drop_duplicates()
 
 
-def _links_between(sets: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
+def _links_between(sets: DataFrame, named: DataFrame, documents: DataFrame, words: int, percent: int) -> DataFrame:
     """Links ``(a, b)`` that join components, from comparing all documents of each list."""
     group = ["anchor", "first", "second"]
-    placed = _open_blocks(sets).join(sets.select("doc", "n_shingles", "sketch"), ["doc", "n_shingles"])
+    placed = _open_blocks(sets, named).join(sets.select("doc", "n_shingles", "sketch"), ["doc", "n_shingles"])
     near = placed.groupBy(group).applyInPandas(
         lambda rows: _promising(rows, percent / 100), "anchor bigint, first int, second int, block int, doc bigint, component bigint"
     )
@@ -275,11 +290,13 @@ def near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80) ->
     # Only documents with a copy need to be looked up among those that stand for their set.
     alone, others = split_by_ids(sketches.withColumnRenamed("doc_id", "doc").dropna(subset=["doc", "set_key"]), "set_key", copies.where("n > 1").select("set_key"))
     sets = materialize(alone.union(others.join(copies.select(F.col("doc").alias("first")), F.col("doc") == F.col("first"), "left_semi")), "distinct-sets")
-    pairs = materialize(_estimated(_candidates(_inverted_lists(sets)), sets, percent / 100), "candidates")
+    lists = _inverted_lists(sets)
+    named = _named(lists)
+    pairs = materialize(_estimated(_candidates(lists, named), sets, percent / 100), "candidates")
     groups = connected_components(_confirmed(pairs, documents, words, percent))
     placed = sets.join(groups, F.col("doc") == F.col("node"), "left").withColumn("component", F.coalesce("component", "doc")).drop("node")
     placed = materialize(placed.dropDuplicates(["doc", "set_key"]), "first-components")
-    merged = connected_components(_links_between(placed, documents, words, percent)).toDF("component", "whole")
+    merged = connected_components(_links_between(placed, named, documents, words, percent)).toDF("component", "whole")
     entries = copies.join(groups, F.col("doc") == F.col("node"), "left").select("set_key", F.coalesce("component", "doc").alias("component"))
     entries = entries.join(merged, "component", "left").select("set_key", F.coalesce("whole", "component").alias("component"))
     found = sketches.select("doc_id", "n_shingles", "set_key").join(entries, "set_key", "left")
