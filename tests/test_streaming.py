@@ -189,6 +189,22 @@ def test_interval_join_stream_finds_every_pair_that_is_not_late(spark):
     assert len(needed) > 100 and needed <= set(found) <= allowed and len(found) == len(set(found))
 
 
+def test_interval_join_stream_compares_seconds_and_drops_old_rows(spark):
+    schemas = {"left": "seq bigint, key string, sec int", "right": "seq bigint, key string, sec int, payload int"}
+    root = tempfile.mkdtemp(prefix="interval-state-")
+    for start in (1000, 4000, 7000):
+        for side, schema in schemas.items():
+            rows = [(start + i, "a" if i % 5 else None, None if i % 7 == 0 else start + i) for i in range(100)]
+            spark.createDataFrame(rows if side == "left" else [(*row, 1) for row in rows], schema).coalesce(1).write.mode("append").parquet(f"{root}/{side}")
+        joined = jobs.interval_join_query(*[spark.readStream.schema(schemas[side]).parquet(f"{root}/{side}") for side in schemas])
+        progress = run_to_files(joined, f"{root}/out", f"{root}/ckpt").lastProgress
+    assert "INTERVAL" not in joined._jdf.queryExecution().analyzed().toString()
+    assert progress.stateOperators[0].numRowsTotal < 250  # the last 200 rows, some of them in two buckets
+    have = [start + i for start in (1000, 4000, 7000) for i in range(100) if i % 5 and i % 7]
+    found = sorted(tuple(r) for r in spark.read.parquet(f"{root}/out").collect())
+    assert found == [("a", a, b, a, b, 1) for a in have for b in have if abs(a - b) <= 2]
+
+
 def test_word_count_stream_resumes_without_repeats(spark):
     # Made-up text lines for the test, with blank and repeated lines.
     lines = ["a b a", "  ", "", "b  c", "a b a", "\tx", "c c c"]

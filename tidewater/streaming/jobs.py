@@ -113,26 +113,31 @@ def interval_join_query(
 
     Rows meet by key and time bucket, so the state of a hot key is spread over
     tasks.  A right row is in one bucket; a left row near an edge is in two.
+
+    The state holds each row's time once, as the watermarked timestamp, and times
+    are compared as whole seconds: adding an interval to a timestamp for each pair
+    of a bucket goes through the calendar of the session's time zone.
     """
     def bucket(sec: Column) -> Column:
         return F.floor(sec / bucket_s)
 
     lhs = left.select(
-        F.col("key").alias("key"), F.col("seq").alias("left_seq"), F.col("sec").alias("left_sec"),
-        F.timestamp_seconds("sec").alias("l_et"),
+        F.col("key").alias("key"), F.col("seq").alias("left_seq"), F.timestamp_seconds("sec").alias("l_et"),
+        F.explode(F.sequence(bucket(F.col("sec") + lower_s), bucket(F.col("sec") + upper_s))).alias("bucket"),
     ).withWatermark("l_et", delay)
-    lhs = lhs.withColumn("bucket", F.explode(F.sequence(bucket(F.col("left_sec") + lower_s), bucket(F.col("left_sec") + upper_s))))
     rhs = right.select(
-        F.col("key").alias("r_key"), F.col("seq").alias("right_seq"), F.col("sec").alias("right_sec"),
-        "payload", F.timestamp_seconds("sec").alias("r_et"),
-    ).withWatermark("r_et", delay).withColumn("r_bucket", bucket(F.col("right_sec")))
+        F.col("key").alias("r_key"), F.col("seq").alias("right_seq"), F.timestamp_seconds("sec").alias("r_et"), "payload",
+    ).withWatermark("r_et", delay)
+    left_sec, right_sec = F.col("l_et").cast("long"), F.col("r_et").cast("long")
     cond = (
         (F.col("key") == F.col("r_key"))
-        & (F.col("bucket") == F.col("r_bucket"))
-        & (F.col("r_et") >= F.col("l_et") + F.expr(f"INTERVAL {lower_s} SECONDS"))
-        & (F.col("r_et") <= F.col("l_et") + F.expr(f"INTERVAL {upper_s} SECONDS"))
+        & (F.col("bucket") == bucket(right_sec))
+        & (right_sec >= left_sec + lower_s)
+        & (right_sec <= left_sec + upper_s)
+    )
+    return lhs.join(rhs, cond, "inner").select(
+        "key", "left_seq", "right_seq", left_sec.cast("int").alias("left_sec"), right_sec.cast("int").alias("right_sec"), "payload"
     )
-    return lhs.join(rhs, cond, "inner").select("key", "left_seq", "right_seq", "left_sec", "right_sec", "payload")
 
 
 # --- event-time windows ----------------------------------------------------------------------
