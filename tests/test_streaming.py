@@ -120,6 +120,29 @@ def test_event_timers_fire_once_the_watermark_reaches_them(spark):
     assert sorted(got, key=str) == sorted(want, key=str) and len(want) == 4
 
 
+def _rows_read(spark, stream, column, job, root):
+    """How many rows the jobs of ``job`` read from a stream, all its micro-batches together."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(value):
+        read.add(1)
+        return value
+
+    count = F.udf(counted, stream.schema[column].dataType).asNondeterministic()
+    job(stream.withColumn(column, count(column)), f"{root}/out", f"{root}/ckpt")
+    return read.value
+
+
+def test_event_timers_read_a_micro_batch_three_times_at_most(spark):
+    root = tempfile.mkdtemp(prefix="timers-read-")
+    rows = [(i, [None, "a", "b"][i % 3], None if i % 10 == 9 else 1000 * (i // 2), 1) for i in range(60)]
+    _deliver(spark, rows + rows[-1:], f"{root}/in", 2)
+    assert _rows_read(spark, _stream(spark, f"{root}/in"), "ts", carried.run_event_timers, root) <= 3 * 61
+    fired = [(r.sensor_id, r.fire_ts) for r in carried.read_batches(spark, f"{root}/out", carried.TIMER_FIRINGS).collect()]
+    high = max(ts for _, _, ts, _ in rows if ts is not None)
+    assert set(fired) == {(key, ts + 5000) for _, key, ts, _ in rows if ts is not None and ts + 5000 <= high - 3001}
+
+
 def test_topics_of_a_log_stay_apart_and_in_order(spark):
     root = tempfile.mkdtemp(prefix="topics-")
     schema = "line_id bigint, key binary, value binary"

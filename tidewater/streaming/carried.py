timers_event_stream: read each micro-batch three times, not four

Symptom: Every micro-batch was read four times to write its fired and pending timers.
Evidence: The latest event time and arrival were worked out twice, once for the stored mark and once for the output, and the mark was read back from its file; each pass read all columns of the readings.
Fix: One aggregate gives both times, and the stream passes on only the sensor and the two times. What fires, when, and what stays pending are as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 699 -> 713 s, shuffle 0.72 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 6.26 -> 4.09 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 2649 -> 2526 s, shuffle 4.32 -> 4.32 GB, spill 0.00 -> 0.00 GB, read 38.29 -> 25.23 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 717 -> 666 s, shuffle 0.74 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 6.24 -> 4.07 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -127,15 +127,16 @@ def run_event_timers(readings: DataFrame, out_path: str, checkpoint: str, delay_
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        now = batch.agg(F.max("ts").alias("ts"), F.max("pt").alias("pt"))
-        latest.write(now.select("ts").union(latest.before(spark, batch_id)).agg(F.max("ts").alias("ts")), batch_id)
-        high = latest.before(spark, batch_id + 1).first().ts
+        now, earlier = batch.agg(F.max("ts").alias("ts"), F.max("pt").alias("pt")).first(), latest.before(spark, batch_id).first()
+        high = max((row.ts for row in (now, earlier) if row and row.ts is not None), default=None)
+        latest.write(spark.range(0, 1, 1, 1).select(F.lit(high).cast("bigint").alias("ts")), batch_id)
         timers = batch.select("sensor_id", (F.col("ts") + delay_ms).alias("fire_ts")).union(pending.before(spark, batch_id)).distinct()
         reached = F.col("fire_ts") <= F.lit(None if high is None else high - watermark_delay_ms - 1).cast("bigint")
         pending.write(timers.where(~F.coalesce(reached, F.lit(False))), batch_id)
-        write_batch(timers.where(reached).withColumn("fired_at", F.lit(now.first().pt)), batch_id, out_path)
+        write_batch(timers.where(reached).withColumn("fired_at", F.lit(now.pt)), batch_id, out_path)
 
-    return run_batches(readings, handle, checkpoint, "append", available_now)
+    # Each job of a micro-batch reads all columns that the stream has.
+    return run_batches(readings.select("sensor_id", "ts", "pt"), handle, checkpoint, "append", available_now)
 
 
 # --- jumps of a level ----------------------------------------------------------------------
