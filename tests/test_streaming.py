@@ -143,6 +143,27 @@ def test_event_timers_read_a_micro_batch_three_times_at_most(spark):
     assert set(fired) == {(key, ts + 5000) for _, key, ts, _ in rows if ts is not None and ts + 5000 <= high - 3001}
 
 
+def test_ranking_stream_reads_a_micro_batch_once_unless_its_ranking_changes(spark):
+    root = tempfile.mkdtemp(prefix="ranking-read-")
+    levels = [4, 9, 9, None, 9, 1, 9, 9, None, 3, 9, 12]
+    rows = [(i, None if i % 2 else "a", i, v) for i, v in enumerate(levels)]
+    _deliver(spark, rows, f"{root}/in", 3)
+    assert _rows_read(spark, _stream(spark, f"{root}/in"), "vc", carried.run_top_k_ranked, root) <= 2 * 4 + 4 + 2 * 4
+    got = sorted(tuple(r) for r in carried.read_batches(spark, f"{root}/out", carried.RANKING_CHANGES).collect())
+    assert got == [(0, 1, 4), (1, 1, 9), (1, 2, 4), (2, 1, 9), (2, 2, 9), (11, 1, 12), (11, 2, 9)]
+
+
+def test_ranking_stream_with_repeated_readings_and_empty_levels(spark):
+    # Each list arrives as one micro-batch; a reading that comes twice counts twice.
+    batches = [[(0, None), (1, None)], [(2, -7)], [(3, 5), (3, 5), (4, None)], [(5, 5), (6, 4)], [(7, 6), (7, 6)]]
+    root = tempfile.mkdtemp(prefix="ranking-repeats-")
+    for batch in batches:
+        readings_df(spark, [(seq, "a", seq, level) for seq, level in batch]).coalesce(1).write.mode("append").parquet(f"{root}/in")
+        carried.run_top_k_ranked(_stream(spark, f"{root}/in"), f"{root}/out", f"{root}/ckpt")
+    got = sorted(tuple(r) for r in carried.read_batches(spark, f"{root}/out", carried.RANKING_CHANGES).collect())
+    assert got == [(2, 1, -7), (3, 1, 5), (3, 1, 5), (3, 2, -7), (3, 2, 5), (7, 1, 6), (7, 1, 6), (7, 2, 5), (7, 2, 6)]
+
+
 def test_topics_of_a_log_stay_apart_and_in_order(spark):
     root = tempfile.mkdtemp(prefix="topics-")
     schema = "line_id bigint, key binary, value binary"

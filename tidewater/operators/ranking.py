top_k_ranked_stream: rank only levels that can change the ranking

Symptom: Every micro-batch was read about five times and shuffled whole, though the two largest levels hardly ever change.
Evidence: The lowest position, the block sizes, the new ranking and its changes each read the micro-batch anew, and every reading went through the shuffle and windows of the running ranking.
Fix: Levels not above the last rank of the carried ranking are filtered out first. One aggregate over the rest gives their positions and count; if none is left, nothing more is read. The next ranking comes from the few changes just written. The output is as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 739 -> 424 s, shuffle 1.20 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 6.61 -> 1.61 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3619 -> 1641 s, shuffle 7.29 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 39.74 -> 10.21 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 872 -> 448 s, shuffle 1.20 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 6.61 -> 1.61 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -20,13 +20,16 @@ def top_k_ranked(df: DataFrame, value: str = "vc", k: int = 2) -> DataFrame:
     return ranked.select("value", "rank")
 
 
-def ranking_changes(df: DataFrame, value: str = "vc", order: str = "seq", k: int = 2) -> DataFrame:
+def ranking_changes(
+    df: DataFrame, value: str = "vc", order: str = "seq", k: int = 2, bounds: tuple[int, int, int] | None = None
+) -> DataFrame:
     """The ranking of the ``k`` largest values so far, each time a row changes it.
 
     Returns the whole new ranking per change: ``order`` of the row that made it,
     ``rank`` from 1, and ``value``.  A ranking never comes back once values have
-    pushed it out, so its first row is the one that made it.
+    pushed it out, so its first row is the one that made it.  ``bounds`` (min, max,
+    count of ``order``), when known, saves the sizing job.
     """
-    running = running_top_k(df.withColumn("_all", F.lit(0)), "_all", order, value, k)
+    running = running_top_k(df.withColumn("_all", F.lit(0)), "_all", order, value, k, bounds=bounds)
     first = running.where(F.size("top") > 0).groupBy("top").agg(F.min(order).alias(order))
     return first.select(order, F.posexplode("top").alias("rank", "value")).withColumn("rank", (F.col("rank") + 1).cast("int"))

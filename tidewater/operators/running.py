@@ -398,12 +398,13 @@ def _chained_top_k(df: DataFrame, value: str, before: WindowSpec, upto: WindowSp
     return cur.drop(*[f"_c{i}" for i in range(1, k + 1)])
 
 
-def running_top_k(df, key="sensor_id", order="seq", value="vc", k=3, rows_per_block=DEFAULT_ROWS_PER_BLOCK):
+def running_top_k(df, key="sensor_id", order="seq", value="vc", k=3, rows_per_block=DEFAULT_ROWS_PER_BLOCK, bounds=None):
     """Per key, after each row: the k largest non-null ``value`` so far,
-    descending, equal values kept separately; shorter while fewer exist."""
+    descending, equal values kept separately; shorter while fewer exist.
+    ``bounds`` (min, max, count of ``order``), when known, saves the sizing job."""
     if df.isStreaming:
         return _streamed(df, key, order, value, k=k).select(order, key, "top")
-    scan = BlockedScan(df, [key], [order], rows_per_block)
+    scan = BlockedScan(df, [key], [order], rows_per_block, bounds)
     local = _chained_top_k(scan.df, value, scan.before, scan.upto, k, "_local_top")
     if scan.single:
         return scan.finish(local.select(order, key, F.col("_local_top").alias("top"), KEY, BLOCK))

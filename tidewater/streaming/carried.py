@@ -80,14 +80,25 @@ def run_top_k_ranked(readings: DataFrame, out_path: str, checkpoint: str, k: int
     largest = Snapshots(checkpoint, "largest", "value int, rank int")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        earlier, low = largest.before(batch.sparkSession, batch_id), _lowest(batch, "seq")
-        levels = batch.select("seq", F.col("vc").alias("value"))
+        spark = batch.sparkSession
+        earlier = largest.before(spark, batch_id)
+        # Only a level above the last rank changes a full ranking; mostly none is.
+        last = earlier.where(F.col("rank") == k).first()
+        levels = batch.select("seq", F.col("vc").alias("value")).where(F.col("vc").isNotNull() if last is None else F.col("vc") > last.value)
+        low, high, count = levels.agg(F.min("seq"), F.max("seq"), F.count("*")).first()
+        ranks = earlier
         if low is not None:
+            # The earlier ranking goes just before the first of these levels.
             levels = levels.unionByName(earlier.select((F.lit(low) - F.col("rank")).alias("seq"), "value"))
-        largest.write(top_k_ranked(levels, "value", k), batch_id)
-        write_batch(ranking_changes(levels, "value", "seq", k).where(F.col("seq") >= F.lit(low)), batch_id, out_path)
+            changes = ranking_changes(levels, "value", "seq", k, bounds=(low - k, high, count + k))
+            write_batch(changes.where(F.col("seq") >= F.lit(low)), batch_id, out_path)
+            # The value at a rank never falls, so its largest one is the latest.
+            written = read_batches(spark, f"{out_path}/batch_id={batch_id}", RANKING_CHANGES)
+            ranks = written.select("value", "rank").unionByName(earlier).groupBy("rank").agg(F.max("value").alias("value"))
+        largest.write(top_k_ranked(ranks, "value", k), batch_id)
 
-    return run_batches(readings, handle, checkpoint, "append", available_now)
+    # Each job of a micro-batch reads all columns that the stream has.
+    return run_batches(readings.select("seq", "vc"), handle, checkpoint, "append", available_now)
 
 
 # --- change feed of a weighted average -----------------------------------------------------
